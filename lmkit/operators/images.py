@@ -279,3 +279,25 @@ def mean_pixel(pixels: Column) -> Column:
     """Mean gray level of a raster column."""
     ship_package(SparkSession.active())
     return _udf(_mean_pixel_rows, "double")(pixels)
+
+
+def gray_pixels_column(content: Column, header: Column) -> Column:
+    """Gray raster bytes of readable content (null otherwise), from a
+    :func:`lmkit.functions.pnm.pnm_header` struct."""
+    ship_package(SparkSession.active())
+    return _udf(_gray_bytes_rows, "binary")(
+        F.when(header["readable"], content), header["offset"], header["width"], header["height"], header["channels"]
+    )
+
+
+def _pixel_sum_rows(pixels: pd.Series) -> pd.Series:
+    return pd.Series(
+        [None if p is None else int(np.frombuffer(p, dtype=np.uint8).astype(np.int64).sum()) for p in pixels],
+        dtype="Int64",
+    )
+
+
+def pixel_sum(pixels: Column) -> Column:
+    """Sum of the bytes of a raster column (null stays null)."""
+    ship_package(SparkSession.active())
+    return _udf(_pixel_sum_rows, "bigint")(pixels)
