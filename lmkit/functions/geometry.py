@@ -56,12 +56,14 @@ def rotate_landmarks(points, angle_deg) -> Column:
     ``x' = a cos t + b sin t + 0.5`` and ``y' = -a sin t + b cos t + 0.5``.
     """
     theta = F.radians(_c(angle_deg).cast("double"))
-    cos_t, sin_t = F.cos(theta), F.sin(theta)
+    cos_m1, sin_t = F.cos(theta) - F.lit(1.0), F.sin(theta)
 
+    # Written as an offset from the point, so a zero angle returns the
+    # input exactly: x' = x + a (cos t - 1) + b sin t, y' = y - a sin t + b (cos t - 1).
     def turn(p):
         a = p[0] - F.lit(0.5)
         b = p[1] - F.lit(0.5)
-        return F.array(a * cos_t + b * sin_t + F.lit(0.5), -a * sin_t + b * cos_t + F.lit(0.5))
+        return F.array(p[0] + a * cos_m1 + b * sin_t, p[1] - a * sin_t + b * cos_m1)
 
     return F.transform(_c(points), turn)
 

@@ -64,6 +64,16 @@ def first_box(parsed: Column) -> Column:
     )
 
 
+def parsed_once(df: DataFrame, parsed: Column, name: str = "_el") -> DataFrame:
+    """Add the parsed element as a column that later filters cannot inline.
+
+    Without the generator in between, Catalyst pushes filters on derived
+    columns below the projection and repeats the XML parse once per
+    reference; ``explode`` of a one-element array evaluates it once per row.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_annotation_xml(
     df: DataFrame, xml_col: str = "xml", root: str = DATASET_ROOT, n_points: int = N_POINTS
 ) -> DataFrame:
@@ -76,8 +86,7 @@ def parse_annotation_xml(
     first box and its first ``n_points`` parts (document order) count; part
     names are ignored. On error the typed columns are null.
     """
-    parsed = parse_image_element(xml_col)
-    staged = df.withColumn("_el", parsed).withColumn("_box", first_box(F.col("_el")))
+    staged = parsed_once(df, parse_image_element(xml_col)).withColumn("_box", first_box(F.col("_el")))
     box = F.col("_box")
     parts = F.slice(box["parts"], 1, n_points)
     points = F.transform(
@@ -98,7 +107,6 @@ def parse_annotation_xml(
         .when(F.coalesce(F.size(box["parts"]), F.lit(0)) < n_points, F.lit("too_few_points"))
         .when(F.exists(points, lambda p: p[0].isNull() | p[1].isNull()), F.lit("bad_point"))
     )
-    ok = error.isNull()
     out = staged.withColumn("error", error)
     ok = F.col("error").isNull()
     return out.select(
@@ -179,8 +187,7 @@ def resolve_image_paths(df: DataFrame, xml_col: str = "xml", root: str = DATASET
 def extract_first_box(df: DataFrame, xml_col: str = "xml") -> DataFrame:
     """First face box of each well-formed element as integers, with
     ``n_boxes`` and ``valid`` (four integers, positive width and height)."""
-    parsed = parse_image_element(xml_col)
-    staged = df.withColumn("_el", parsed).filter(F.col("_el")[CORRUPT_COLUMN].isNull())
+    staged = parsed_once(df, parse_image_element(xml_col)).filter(F.col("_el")[CORRUPT_COLUMN].isNull())
     box = first_box(F.col("_el"))
     staged = staged.withColumn("_box", box)
     b = F.col("_box")

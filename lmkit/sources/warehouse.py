@@ -130,7 +130,8 @@ def upsert(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> Data
         )
         merged = cut_lineage(kept.unionByName(incoming.select(*kept.columns)))
     (
-        merged.write.mode("overwrite")
+        merged.repartition(BUCKET_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
         .parquet(path)
