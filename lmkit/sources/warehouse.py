@@ -94,7 +94,8 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty input writes no data files; the known schema still reads it.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
@@ -136,4 +137,4 @@ def upsert(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> Data
         .partitionBy(BUCKET_COLUMN)
         .parquet(path)
     )
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    return spark.read.schema(merged.schema).parquet(path).drop(BUCKET_COLUMN)
