@@ -116,21 +116,24 @@ def rotate(img: np.ndarray, angle_deg: float) -> np.ndarray:
     t = math.radians(angle_deg)
     cos_t, sin_t = math.cos(t), math.sin(t)
     cy, cx = h // 2, w // 2
-    rows, cols = np.mgrid[0:h, 0:w].astype(np.float64)
-    a2, b2 = cols - cx, rows - cy
+    a2 = (np.arange(w, dtype=np.float64) - cx)[None, :]
+    b2 = (np.arange(h, dtype=np.float64) - cy)[:, None]
     # Inverse of x' = a cos + b sin, y' = -a sin + b cos.
-    a = a2 * cos_t - b2 * sin_t
-    b = a2 * sin_t + b2 * cos_t
-    sx, sy = a + cx, b + cy
-    x0, y0 = np.floor(sx).astype(np.int64), np.floor(sy).astype(np.int64)
+    sx = a2 * cos_t - b2 * sin_t + cx
+    sy = a2 * sin_t + b2 * cos_t + cy
+    x0, y0 = np.floor(sx), np.floor(sy)
     fx, fy = sx - x0, sy - y0
-    src = img.astype(np.float64)
-    out = np.zeros((h, w), dtype=np.float64)
-    for dy, wy in ((0, 1.0 - fy), (1, fy)):
-        for dx, wx in ((0, 1.0 - fx), (1, fx)):
-            yy, xx = y0 + dy, x0 + dx
-            inside = (yy >= 0) & (yy < h) & (xx >= 0) & (xx < w)
-            vals = np.zeros((h, w), dtype=np.float64)
-            vals[inside] = src[yy[inside], xx[inside]]
-            out += vals * wy * wx
+    # A one-pixel black border: indices clipped into it read 0.
+    padded = np.zeros((h + 2, w + 2), dtype=np.float64)
+    padded[1:-1, 1:-1] = img
+    xa = np.clip(x0.astype(np.int64) + 1, 0, w + 1)
+    xb = np.clip(x0.astype(np.int64) + 2, 0, w + 1)
+    ya = np.clip(y0.astype(np.int64) + 1, 0, h + 1)
+    yb = np.clip(y0.astype(np.int64) + 2, 0, h + 1)
+    out = (
+        padded[ya, xa] * (1.0 - fx) * (1.0 - fy)
+        + padded[ya, xb] * fx * (1.0 - fy)
+        + padded[yb, xa] * (1.0 - fx) * fy
+        + padded[yb, xb] * fx * fy
+    )
     return np.clip(np.floor(out + 0.5), 0, 255).astype(np.uint8)

@@ -268,7 +268,11 @@ def render_samples(crops: DataFrame, keep: list[str], resize_to: int = CANVAS) -
     def run(it):
         return _prepare_chunks(it, resize_to, keep)
 
-    return crops.select(*needed).mapInPandas(run, schema)
+    # Rendering costs far more CPU than its input bytes suggest, so adaptive
+    # coalescing would pack it into a few tasks; spread the (small) crops
+    # evenly over the configured shuffle partitions first.
+    spread = crops.select(*needed).repartition(int(crops.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInPandas(run, schema)
 
 
 def _mean_pixel_rows(pixels: pd.Series) -> pd.Series:

@@ -128,18 +128,30 @@ def _render_input(c: DataFrame, epochs: int, seed: int, augment_splits=("train",
 
 
 def prepared_samples(spark: SparkSession, tables_dir: str, epochs: int = 5, seed: int = 42, augment_splits=("train",)) -> DataFrame:
+    """Rendered samples per epoch. Augmented splits are rendered per epoch
+    with their own jitter and angle; the others are rendered once and
+    repeated for every epoch, since their image and target do not change."""
     c = crops(spark, tables_dir, seed)
-    staged = _render_input(c, epochs, seed, augment_splits)
-    staged = staged.withColumn(
-        "target",
-        geo.flatten_landmarks(
-            geo.center_landmarks(
-                geo.rotate_landmarks(geo.unit_landmarks("landmarks", "left", "top", "width", "height"), "angle_deg")
-            )
-        ),
-    ).withColumn("epoch", F.col("epoch").cast("int"))
+    unit = geo.unit_landmarks("landmarks", "left", "top", "width", "height")
     keep = ["sample_id", "split", "epoch", "angle_deg", "target"]
-    return img.render_samples(staged, keep)
+    aug = c.filter(F.col("split").isin(list(augment_splits))) if augment_splits else c.limit(0)
+    staged = _render_input(aug, epochs, seed, augment_splits).withColumn(
+        "target", geo.flatten_landmarks(geo.center_landmarks(geo.rotate_landmarks(unit, "angle_deg")))
+    ).withColumn("epoch", F.col("epoch").cast("int"))
+    rendered = img.render_samples(staged, keep)
+    plain = c.filter(~F.col("split").isin(list(augment_splits))) if augment_splits else c
+    once = plain.select(
+        "*",
+        F.lit(False).alias("jitter"),
+        F.lit(1.0).alias("brightness"),
+        F.lit(1.0).alias("contrast"),
+        F.lit(True).alias("brightness_first"),
+        F.lit(0.0).alias("angle_deg"),
+        geo.flatten_landmarks(geo.center_landmarks(unit)).alias("target"),
+    )
+    plain_rendered = img.render_samples(once, ["sample_id", "split", "angle_deg", "target"])
+    repeated = sampling.with_epochs(plain_rendered, epochs).withColumn("epoch", F.col("epoch").cast("int"))
+    return rendered.unionByName(repeated.select(*keep, "image"))
 
 
 def prepare_training_samples(
