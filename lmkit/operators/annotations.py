@@ -28,15 +28,16 @@ def _strip(c: Column) -> Column:
 
 
 def read_int(c: Column) -> Column:
-    """Trimmed text as an int; null when it is not a plain integer."""
-    s = _strip(c)
-    return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("int"))
+    """Text as an int, surrounding white space ignored; null when it is not
+    an integer (Spark's string casts trim white space and reject '12.5')."""
+    return c.try_cast("int")
 
 
 def read_finite_double(c: Column) -> Column:
-    """Trimmed text as a double; null when not a finite number."""
-    v = _strip(c).try_cast("double")
-    return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    """Text as a double, surrounding white space ignored; null when it is
+    not a finite number."""
+    v = c.try_cast("double")
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def is_finite(v: Column) -> Column:
