@@ -103,6 +103,36 @@ FROM u FULL OUTER JOIN o ON u.request_id = o.request_id
 """
 
 
+DISTINCT_CLIENTS_DAILY_SQL = _OUTCOMES_CTE + """
+, p AS (SELECT CAST(started_at AS DATE) AS day, client_id, count(*) AS n FROM o GROUP BY 1, 2)
+SELECT day, CAST(sum(n) AS BIGINT) AS requests, count(*) AS clients,
+       arg_min(client_id, (-n, client_id)) AS top_client,
+       max(n) / sum(n) AS top_share
+FROM p GROUP BY day
+"""
+
+
+MODEL_VERSION_USAGE_SQL = """
+WITH d AS (
+  SELECT DISTINCT log_id, run_id, epoch, lower(trim(phase)) AS phase, step, loss FROM training_steps
+),
+e AS (SELECT run_id, epoch, avg(loss) FILTER (WHERE phase = 'valid') AS valid_loss FROM d GROUP BY run_id, epoch),
+b AS (SELECT run_id,
+             arg_min(epoch, (valid_loss, epoch)) FILTER (WHERE valid_loss IS NOT NULL AND NOT isnan(valid_loss)) AS best_epoch
+      FROM e GROUP BY run_id),
+k AS (SELECT ck.run_id FROM checkpoints ck GROUP BY ck.run_id),
+res AS (SELECT DISTINCT m.model_name, m.version FROM model_versions m JOIN k ON m.run_id = k.run_id),
+reg AS (SELECT DISTINCT model_name, version FROM model_versions),
+o AS (SELECT DISTINCT request_id, model_name, model_version, status FROM requests)
+SELECT o.model_name, o.model_version, count(*) AS requests, count(*) FILTER (WHERE o.status = 'failed') AS failures,
+       bool_or(reg.version IS NOT NULL) AS registered, bool_or(res.version IS NOT NULL) AS resolvable
+FROM o
+LEFT JOIN reg ON o.model_name = reg.model_name AND o.model_version = reg.version
+LEFT JOIN res ON o.model_name = res.model_name AND o.model_version = res.version
+GROUP BY o.model_name, o.model_version
+"""
+
+
 def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.request_outcomes(load(spark, tables_dir, "requests"))
 

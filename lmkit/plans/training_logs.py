@@ -69,6 +69,96 @@ FROM e GROUP BY run_id
 """
 
 
+_CLEAN_CTE = """
+WITH d AS (
+  SELECT DISTINCT log_id, run_id, epoch, lower(trim(phase)) AS phase, step, loss, logged_at FROM training_steps
+),
+c AS (
+  SELECT *, (loss IS NULL OR isnan(loss) OR isinf(loss)) AS bad_loss,
+         greatest(coalesce((epoch_us(logged_at) - epoch_us(min(logged_at) OVER (
+           PARTITION BY run_id, epoch, phase ORDER BY step
+           RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))) / 1e6, 0), 0) AS late_s
+  FROM d
+)
+"""
+
+LOSS_ANOMALIES_SQL = _CLEAN_CTE + """
+SELECT run_id, epoch, phase,
+       count(*) FILTER (WHERE loss IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(loss)) AS nans,
+       count(*) FILTER (WHERE isinf(loss)) AS infinities,
+       count(*) FILTER (WHERE late_s > 0) AS late_rows,
+       min(step) FILTER (WHERE bad_loss) AS first_bad_step
+FROM c GROUP BY run_id, epoch, phase
+HAVING count(*) FILTER (WHERE bad_loss OR late_s > 0) > 0
+"""
+
+_BEST_CTE = _CLEAN_CTE + """
+, e AS (SELECT run_id, epoch, avg(loss) FILTER (WHERE phase = 'valid') AS valid_loss FROM c GROUP BY run_id, epoch),
+b AS (
+  SELECT run_id,
+         arg_min(epoch, (valid_loss, epoch)) FILTER (WHERE valid_loss IS NOT NULL AND NOT isnan(valid_loss)) AS best_epoch,
+         min(valid_loss) FILTER (WHERE valid_loss IS NOT NULL AND NOT isnan(valid_loss)) AS best_valid_loss,
+         max(epoch) AS last_epoch
+  FROM e GROUP BY run_id)
+"""
+
+RUN_SUMMARY_SQL = _BEST_CTE + """
+, l AS (SELECT run_id, count(*) AS steps_logged,
+               (epoch_us(max(logged_at)) - epoch_us(min(logged_at))) / 1e6 AS elapsed_s,
+               count(*) FILTER (WHERE bad_loss) AS bad_losses
+        FROM c GROUP BY run_id)
+SELECT r.run_id, r.status, r.model_name, b.best_epoch, b.best_valid_loss, b.last_epoch,
+       coalesce(l.steps_logged, 0) AS steps_logged, l.elapsed_s, coalesce(l.bad_losses, 0) AS bad_losses
+FROM runs r LEFT JOIN b ON r.run_id = b.run_id LEFT JOIN l ON r.run_id = l.run_id
+"""
+
+RESOLVE_MODEL_SQL = _BEST_CTE + """
+, k AS (
+  SELECT ck.run_id,
+         arg_max(struct_pack(checkpoint_id := ck.checkpoint_id, epoch := ck.epoch),
+                 (coalesce(ck.epoch = b.best_epoch, false), ck.epoch, ck.checkpoint_id)) AS chosen
+  FROM checkpoints ck LEFT JOIN b ON ck.run_id = b.run_id GROUP BY ck.run_id)
+SELECT m.model_name, m.version, m.run_id, k.chosen.checkpoint_id AS checkpoint_id, k.chosen.epoch AS epoch,
+       k.chosen.checkpoint_id IS NOT NULL AS available
+FROM (SELECT DISTINCT model_name, version, run_id FROM model_versions) m LEFT JOIN k ON m.run_id = k.run_id
+"""
+
+LOG_RUN_METRICS_SQL = _BEST_CTE + """
+SELECT r.experiment, r.run_id, r.run_name, 'MSE_Validation_loss' AS key, b.best_valid_loss AS value,
+       CAST(b.last_epoch AS INTEGER) AS step
+FROM runs r JOIN b ON r.run_id = b.run_id WHERE b.best_valid_loss IS NOT NULL
+"""
+
+SAVE_IMPROVING_CHECKPOINTS_SQL = _CLEAN_CTE + """
+, e AS (SELECT run_id, epoch, avg(loss) FILTER (WHERE phase = 'valid') AS valid_loss FROM c GROUP BY run_id, epoch),
+i AS (
+  SELECT run_id, epoch, valid_loss,
+         coalesce(min(CASE WHEN valid_loss IS NOT NULL AND NOT isnan(valid_loss) THEN valid_loss END)
+           OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           'infinity'::DOUBLE) AS best_before
+  FROM e)
+SELECT ck.run_id, ck.epoch, ck.checkpoint_id, CAST(len(ck.weights) AS INTEGER) AS n_weights
+FROM checkpoints ck JOIN i ON ck.run_id = i.run_id AND ck.epoch = i.epoch
+WHERE i.valid_loss IS NOT NULL AND NOT isnan(i.valid_loss) AND i.valid_loss < i.best_before
+"""
+
+REGISTER_BEST_MODEL_SQL = _BEST_CTE + """
+, cand AS (
+  SELECT r.run_id, r.model_name, r.started_at, b.best_epoch, max(ck.checkpoint_id) AS checkpoint_id
+  FROM runs r JOIN b ON r.run_id = b.run_id
+  JOIN checkpoints ck ON ck.run_id = r.run_id AND ck.epoch = b.best_epoch
+  WHERE b.best_epoch IS NOT NULL
+    AND r.run_id NOT IN (SELECT run_id FROM model_versions WHERE run_id IS NOT NULL)
+  GROUP BY r.run_id, r.model_name, r.started_at, b.best_epoch),
+top AS (SELECT model_name, max(version) AS top FROM model_versions GROUP BY model_name)
+SELECT cand.model_name,
+       CAST(coalesce(top.top, 0) + row_number() OVER (PARTITION BY cand.model_name ORDER BY started_at, run_id) AS INTEGER) AS version,
+       cand.run_id, cand.best_epoch AS epoch, cand.checkpoint_id
+FROM cand LEFT JOIN top ON cand.model_name = top.model_name
+"""
+
+
 def clean_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return losses.clean_training_log(load(spark, tables_dir, "training_steps"))
 

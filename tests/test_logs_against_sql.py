@@ -35,3 +35,23 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     tables = f"{data_root}/{folder}"
     con = duckdb_tables(tables)
     assert_same_rows(job(spark, tables), con, sql)
+
+
+MORE = [
+    ("loss_anomalies", log_jobs.loss_anomalies, log_jobs.LOSS_ANOMALIES_SQL),
+    ("run_summary", log_jobs.run_summary, log_jobs.RUN_SUMMARY_SQL),
+    ("resolve_model", log_jobs.resolve_model, log_jobs.RESOLVE_MODEL_SQL),
+    ("log_run_metrics", lambda s, d: log_jobs.log_run_metrics(s, d, persist=False), log_jobs.LOG_RUN_METRICS_SQL),
+    ("save_improving_checkpoints", lambda s, d: log_jobs.save_improving_checkpoints(s, d, persist=False), log_jobs.SAVE_IMPROVING_CHECKPOINTS_SQL),
+    ("register_best_model", lambda s, d: log_jobs.register_best_model(s, d, persist=False), log_jobs.REGISTER_BEST_MODEL_SQL),
+    ("distinct_clients_daily", serving_jobs.distinct_clients_daily, serving_jobs.DISTINCT_CLIENTS_DAILY_SQL),
+    ("model_version_usage", serving_jobs.model_version_usage, serving_jobs.MODEL_VERSION_USAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_sql(spark, data_root, folder, name, job, sql):
+    tables = f"{data_root}/{folder}"
+    con = duckdb_tables(tables)
+    assert_same_rows(job(spark, tables), con, sql)
