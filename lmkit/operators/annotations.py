@@ -119,6 +119,29 @@ def parse_annotation_xml(
     )
 
 
+ANNOTATION_TABLE_SCHEMA = {
+    "image_path": "string",
+    "crops": "map<string,string>",
+    "landmarks": "array<array<float>>",
+}
+
+
+def check_annotation_schema(df: DataFrame) -> DataFrame:
+    """Verify a tabulated annotation input: ``image_path`` string, ``crops``
+    map of strings, ``landmarks`` array of number pairs. Landmarks of any
+    numeric element type are accepted; anything else raises ``ValueError``."""
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    missing = [c for c in ANNOTATION_TABLE_SCHEMA if c not in types]
+    if missing:
+        raise ValueError(f"annotation table lacks columns {missing}")
+    if types["image_path"] != "string" or types["crops"] != "map<string,string>":
+        raise ValueError(f"unexpected annotation column types: {types}")
+    lm = types["landmarks"]
+    if lm not in ("array<array<float>>", "array<array<double>>", "array<array<int>>", "array<array<bigint>>"):
+        raise ValueError(f"landmarks must be an array of number pairs, got {lm}")
+    return df
+
+
 def validate_landmark_sets(df: DataFrame, n_points: int = N_POINTS) -> DataFrame:
     """Validate tabulated annotations (``image_path``, ``crops`` map,
     ``landmarks`` list) into the typed form.
@@ -130,6 +153,7 @@ def validate_landmark_sets(df: DataFrame, n_points: int = N_POINTS) -> DataFrame
     a null pair, a pair without two values, or a null or non-finite value).
     Extra pairs are ignored. On error box columns and landmarks are null.
     """
+    check_annotation_schema(df)
     crops = F.col("crops")
     vals = {f: read_int(F.try_element_at(crops, F.lit(f))) for f in BOX_FIELDS}
     lm = F.col("landmarks")
