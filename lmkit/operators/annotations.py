@@ -75,19 +75,12 @@ def parsed_once(df: DataFrame, parsed: Column, name: str = "_el") -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
-def parse_annotation_xml(
-    df: DataFrame, xml_col: str = "xml", root: str = DATASET_ROOT, n_points: int = N_POINTS
+def validate_image_elements(
+    staged: DataFrame, keep: list[str], root: str = DATASET_ROOT, n_points: int = N_POINTS
 ) -> DataFrame:
-    """Validate one ``<image>`` element per row into typed annotation columns.
-
-    Adds ``image_path``, ``left``, ``top``, ``width``, ``height``,
-    ``landmarks`` and ``error``; other input columns pass through. ``error``
-    is null for a valid row, else the first failing check of ``malformed``,
-    ``no_box``, ``bad_box``, ``too_few_points`` and ``bad_point``. Only the
-    first box and its first ``n_points`` parts (document order) count; part
-    names are ignored. On error the typed columns are null.
-    """
-    staged = parsed_once(df, parse_image_element(xml_col)).withColumn("_box", first_box(F.col("_el")))
+    """Validate parsed ``<image>`` elements held in column ``_el`` into the
+    typed annotation columns; ``keep`` columns pass through."""
+    staged = staged.withColumn("_box", first_box(F.col("_el")))
     box = F.col("_box")
     parts = F.slice(box["parts"], 1, n_points)
     points = F.transform(
@@ -111,7 +104,7 @@ def parse_annotation_xml(
     out = staged.withColumn("error", error)
     ok = F.col("error").isNull()
     return out.select(
-        *[c for c in df.columns],
+        *keep,
         F.when(ok, resolve_path(F.col("_el._file"), root)).alias("image_path"),
         *[F.when(ok, box[f]).alias(f) for f in BOX_FIELDS],
         F.when(ok, points).alias("landmarks"),
@@ -119,6 +112,33 @@ def parse_annotation_xml(
     )
 
 
+def parse_annotation_xml(
+    df: DataFrame, xml_col: str = "xml", root: str = DATASET_ROOT, n_points: int = N_POINTS
+) -> DataFrame:
+    """Validate one ``<image>`` element per row into typed annotation columns.
+
+    Adds ``image_path``, ``left``, ``top``, ``width``, ``height``,
+    ``landmarks`` and ``error``; other input columns pass through. ``error``
+    is null for a valid row, else the first failing check of ``malformed``,
+    ``no_box``, ``bad_box``, ``too_few_points`` and ``bad_point``. Only the
+    first box and its first ``n_points`` parts (document order) count; part
+    names are ignored. On error the typed columns are null.
+    """
+    staged = parsed_once(df, parse_image_element(xml_col))
+    return validate_image_elements(staged, list(df.columns), root, n_points)
+
+
+def read_annotations(spark, path: str, root: str = DATASET_ROOT, row_tag: str = "image", n_points: int = N_POINTS) -> DataFrame:
+    """Scan exported XML annotation files (one row per ``<image>`` element)
+    and validate them like :func:`parse_annotation_xml`. Columns:
+    ``source_file``, the typed annotation columns and ``error``."""
+    from lmkit.sources.annotations import read_annotation_files
+
+    scanned = read_annotation_files(spark, path, row_tag)
+    staged = scanned.select("source_file", F.col("xml_struct").alias("_el"))
+    return validate_image_elements(staged, ["source_file"], root, n_points)
+
+
 ANNOTATION_TABLE_SCHEMA = {
     "image_path": "string",
     "crops": "map<string,string>",
