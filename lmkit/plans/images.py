@@ -253,3 +253,15 @@ def batch_shapes(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: i
         F.min("_len").cast("int").alias("target_len_min"),
         F.max("_len").cast("int").alias("target_len_max"),
     )
+
+
+def sample_readiness(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Per split and image status ('ok', 'missing', 'corrupt'): samples and
+    their share of the split, so a training run can be judged ready before
+    any pixel work starts."""
+    a = attached(spark, tables_dir, seed)
+    counted = a.groupBy("split", "status").agg(F.count(F.lit(1)).alias("samples"))
+    totals = counted.groupBy("split").agg(F.sum("samples").alias("_total"))
+    return counted.join(totals, "split").select(
+        "split", "status", "samples", (F.col("samples") / F.col("_total")).alias("share")
+    )

@@ -179,3 +179,28 @@ def write_predictions(spark: SparkSession, tables_dir: str, fmt: str = "json", c
     records = response_records(s, unreadable)
     path = warehouse.table_location(spark, tables_dir, f"predictions_{fmt}")
     return write_records(records, path, fmt)
+
+
+def checkpoint_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered versions ranked within each model by the validation MSE of
+    the checkpoint that serves them (unresolvable versions last), to choose
+    what to promote. Evaluates each distinct checkpoint once."""
+    valid = features(spark, tables_dir).filter(F.col("split") == "valid")
+    stats = warehouse.cut_lineage(scoring.design_statistics(valid))
+    resolved = resolved_models(spark, tables_dir)
+    used = resolved.filter(F.col("checkpoint_id").isNotNull()).select("checkpoint_id").distinct()
+    ck = load(spark, tables_dir, "checkpoints").select("checkpoint_id", "weights").join(used, "checkpoint_id", "left_semi")
+    mse = scoring.evaluate_weights(ck, stats).select("checkpoint_id", "samples", "mse")
+    stage = load(spark, tables_dir, "model_versions").groupBy("model_name", "version").agg(F.max("stage").alias("stage"))
+    board = resolved.join(mse, "checkpoint_id", "left").join(stage, ["model_name", "version"], "left")
+    order = Window.partitionBy("model_name").orderBy(F.col("mse").asc_nulls_last(), F.col("version").asc())
+    return board.select(
+        "model_name",
+        "version",
+        "stage",
+        "checkpoint_id",
+        "epoch",
+        "samples",
+        "mse",
+        F.row_number().over(order).cast("int").alias("rank"),
+    )

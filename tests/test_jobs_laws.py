@@ -88,3 +88,27 @@ def test_shuffle_draw_is_a_fixed_function(spark):
     u = [r[0] for r in df.select(uniform_draw(epoch_purpose("shuffle", F.col("epoch")), F.col("sample_id"), 42)).collect()]
     assert u[0] != u[1]
     assert sampling.with_epochs(df.select("sample_id").limit(1), 3).count() == 3
+
+
+def test_sample_readiness_adds_up(spark, sf001):
+    from lmkit.plans import images as image_jobs
+
+    rows = image_jobs.sample_readiness(spark, sf001).collect()
+    attached = image_jobs.attached(spark, sf001)
+    assert sum(r["samples"] for r in rows) == attached.count()
+    for split in {r["split"] for r in rows}:
+        assert abs(sum(r["share"] for r in rows if r["split"] == split) - 1.0) < 1e-12
+
+
+def test_checkpoint_leaderboard_uses_checkpoint_mse(spark, sf001):
+    from lmkit.plans import scoring as scoring_jobs
+
+    board = scoring_jobs.checkpoint_leaderboard(spark, sf001).collect()
+    mse = {r["checkpoint_id"]: r["mse"] for r in scoring_jobs.evaluate_checkpoints(spark, sf001).collect()}
+    for r in board:
+        if r["checkpoint_id"] is not None:
+            assert abs(r["mse"] - mse[r["checkpoint_id"]]) < 1e-12
+    for model in {r["model_name"] for r in board}:
+        ranked = sorted((r for r in board if r["model_name"] == model), key=lambda r: r["rank"])
+        vals = [r["mse"] for r in ranked if r["mse"] is not None]
+        assert vals == sorted(vals)
