@@ -8,6 +8,8 @@ again; augmentation is the only per-epoch pixel work.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,9 +85,52 @@ def crop_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crops(spark, tables_dir).select("sample_id", "width", "height", "crop", "crop_sum", "crop_weighted")
 
 
-def features(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Readable samples with ``split``, ``features`` (4x4 grid) and the
-    unrotated centred ``target``."""
+FEATURE_INPUTS = ("annotation_xml", "landmark_sets", "image_files")
+
+
+def input_signature(spark: SparkSession, tables_dir: str, names=FEATURE_INPUTS, extra: str = "") -> str:
+    """Digest of the input tables' file lists (data files are immutable in
+    a data lake: new data arrives as new files)."""
+    files = []
+    for name in names:
+        files.extend(sorted(load(spark, tables_dir, name).inputFiles()))
+    return hashlib.sha1(("\n".join(files) + "|" + extra).encode("utf-8")).hexdigest()
+
+
+def _stored_features(spark: SparkSession, tables_dir: str, signature: str) -> DataFrame | None:
+    meta = warehouse.read_table(spark, warehouse.table_location(spark, tables_dir, "crop_features_meta"))
+    if meta is None or not meta.filter(F.col("signature") == signature).take(1):
+        return None
+    return warehouse.read_table(spark, warehouse.table_location(spark, tables_dir, "crop_features"))
+
+
+def _store_features(spark: SparkSession, tables_dir: str, f: DataFrame, signature: str) -> DataFrame:
+    written = warehouse.overwrite(f, warehouse.table_location(spark, tables_dir, "crop_features"))
+    meta = spark.createDataFrame([(signature,)], "signature string")
+    warehouse.overwrite(meta, warehouse.table_location(spark, tables_dir, "crop_features_meta"))
+    return written
+
+
+def features(spark: SparkSession, tables_dir: str, seed: int = 42, reuse: bool = True) -> DataFrame:
+    """Readable samples with ``image_path``, ``split``, ``features`` (4x4
+    grid) and the unrotated centred ``target``.
+
+    With ``reuse`` the persisted ``crop_features`` table is read when it was
+    built from the same input files and seed; otherwise the features are
+    computed (XML parse, image decode and crop) and written for later jobs,
+    so the pixel pipeline runs once per input rather than once per job."""
+    signature = input_signature(spark, tables_dir, extra=f"seed={seed}")
+    if reuse:
+        stored = _stored_features(spark, tables_dir, signature)
+        if stored is not None:
+            return stored
+    computed = _computed_features(spark, tables_dir, seed)
+    if reuse:
+        return _store_features(spark, tables_dir, computed, signature)
+    return computed
+
+
+def _computed_features(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     c = crops(spark, tables_dir, seed)
     return c.select(
         "sample_id",
@@ -102,13 +147,13 @@ def centred_target_from_box():
     )
 
 
-def crop_features(spark: SparkSession, tables_dir: str, persist: bool = True) -> DataFrame:
+def crop_features(spark: SparkSession, tables_dir: str, persist: bool = True, seed: int = 42) -> DataFrame:
     """4x4 grid of mean normalised gray values per face crop, written to the
-    ``crop_features`` table for scoring and training."""
-    f = features(spark, tables_dir)
+    ``crop_features`` table (with the input signature) for scoring and
+    training to reuse."""
+    f = _computed_features(spark, tables_dir, seed)
     if persist:
-        path = warehouse.table_location(spark, tables_dir, "crop_features")
-        f = warehouse.overwrite(f, path)
+        f = _store_features(spark, tables_dir, f, input_signature(spark, tables_dir, extra=f"seed={seed}"))
     return f.select("sample_id", "features")
 
 

@@ -112,3 +112,16 @@ def test_checkpoint_leaderboard_uses_checkpoint_mse(spark, sf001):
         ranked = sorted((r for r in board if r["model_name"] == model), key=lambda r: r["rank"])
         vals = [r["mse"] for r in ranked if r["mse"] is not None]
         assert vals == sorted(vals)
+
+
+def test_features_are_reused_only_for_the_same_inputs(spark, sf0001):
+    from lmkit.plans import images as image_jobs
+
+    first = sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001).collect())
+    sig = image_jobs.input_signature(spark, sf0001, extra="seed=42")
+    assert image_jobs._stored_features(spark, sf0001, sig) is not None
+    again = sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001).collect())
+    assert first == again
+    assert image_jobs._stored_features(spark, sf0001, image_jobs.input_signature(spark, sf0001, extra="seed=7")) is None
+    fresh = sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001, reuse=False).collect())
+    assert fresh == first
