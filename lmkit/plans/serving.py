@@ -9,7 +9,8 @@ from lmkit.plans.training_logs import resolved_models
 from lmkit.sources import warehouse
 from lmkit.sources.tables import load
 
-# DuckDB reference SQL over the raw tables, as tests of the jobs below.
+# DuckDB SQL over the raw tables stating what the jobs below return; the tests
+# compare each job with it.
 _OUTCOMES_CTE = """
 WITH o AS (
   SELECT request_id, client_id, model_name, model_version, status, input_loaded,

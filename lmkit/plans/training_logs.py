@@ -10,7 +10,8 @@ from lmkit.operators import losses, registry
 from lmkit.sources import warehouse
 from lmkit.sources.tables import load
 
-# DuckDB reference SQL over the raw tables, as tests of the jobs below.
+# DuckDB SQL over the raw tables stating what the jobs below return; the tests
+# compare each job with it.
 CLEAN_TRAINING_LOG_SQL = """
 WITH d AS (
   SELECT DISTINCT log_id, run_id, epoch, lower(trim(phase)) AS phase, step, loss, logged_at

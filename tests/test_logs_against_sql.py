@@ -1,4 +1,4 @@
-"""Training-log and serving jobs against their DuckDB reference SQL."""
+"""Training-log and serving jobs against DuckDB SQL stating their results."""
 
 from __future__ import annotations
 
