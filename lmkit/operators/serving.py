@@ -25,6 +25,16 @@ OUTPUT_TOKENS_PER_IMAGE = 68
 LATENCY_BUCKETS = (0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, float("inf"))
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def _trim(c: Column) -> Column:
     return F.regexp_replace(c, "^\\s+|\\s+$", "")
 
@@ -114,7 +124,7 @@ def throughput_summary(throughput: DataFrame) -> DataFrame:
 def hourly_serving_metrics(outcomes: DataFrame) -> DataFrame:
     """Per model and UTC hour of ``started_at`` (whatever the arrival)."""
     tp = throughput_value(F.col("status"), F.col("images"), F.col("elapsed_s"))
-    return outcomes.groupBy("model_name", F.date_trunc("hour", F.col("started_at")).alias("hour")).agg(
+    return outcomes.groupBy("model_name", utc_hour(F.col("started_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") == "failed").alias("failures"),
         F.sum("images").cast("bigint").alias("images"),
@@ -195,7 +205,7 @@ def latency_quantiles(outcomes: DataFrame, accuracy: int = 10000) -> DataFrame:
     error about 1 / accuracy)."""
     ok = outcomes.filter(F.col("status") == "success")
     q = F.percentile_approx("elapsed_s", [0.5, 0.95], accuracy)
-    grouped = ok.groupBy("model_name", F.to_date("started_at").alias("day")).agg(
+    grouped = ok.groupBy("model_name", utc_day(F.col("started_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), q.alias("_q")
     )
     return grouped.select(
@@ -208,7 +218,7 @@ def distinct_clients_daily(outcomes: DataFrame) -> DataFrame:
 
     The busiest client needs per (day, client) counts anyway, so the distinct
     count falls out of that grouping exactly, at no extra cost."""
-    per = outcomes.groupBy(F.to_date("started_at").alias("day"), "client_id").agg(F.count(F.lit(1)).alias("n"))
+    per = outcomes.groupBy(utc_day(F.col("started_at")).alias("day"), "client_id").agg(F.count(F.lit(1)).alias("n"))
     daily = per.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("requests"),
         F.count(F.lit(1)).alias("clients"),
@@ -228,7 +238,7 @@ def late_arrivals(requests: DataFrame) -> DataFrame:
     request finished."""
     distinct = requests.dropDuplicates(["request_id"])
     delay = (F.unix_micros("logged_at") - F.unix_micros("started_at")) / F.lit(1e6) - F.col("elapsed_s")
-    staged = distinct.select(F.to_date("started_at").alias("day"), delay.alias("delay_s"))
+    staged = distinct.select(utc_day(F.col("started_at")).alias("day"), delay.alias("delay_s"))
     return staged.groupBy("day").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("delay_s") > 60).alias("late_1m"),

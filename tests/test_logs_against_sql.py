@@ -55,3 +55,23 @@ def test_more_jobs_match_sql(spark, data_root, folder, name, job, sql):
     tables = f"{data_root}/{folder}"
     con = duckdb_tables(tables)
     assert_same_rows(job(spark, tables), con, sql)
+
+
+def test_buckets_do_not_depend_on_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+
+    def snapshot():
+        h = serving_jobs.hourly_serving_metrics(spark, sf001).select(
+            "model_name", F.unix_seconds("hour").alias("h"), "requests"
+        )
+        d = serving_jobs.late_arrivals(spark, sf001).select(F.col("day").cast("string").alias("d"), "requests")
+        return sorted(tuple(r) for r in h.collect()), sorted(tuple(r) for r in d.collect())
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
