@@ -19,6 +19,40 @@ from lmkit.sources.tables import load
 
 TYPED_COLUMNS = ["image_path", "left", "top", "width", "height", "landmarks"]
 
+# DuckDB SQL over the raw table stating what ingest_landmark_sets returns; the
+# tests compare the job with it. White space is space, tab, LF, VT, FF, CR.
+_WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_INT = "CASE WHEN regexp_full_match(trim({v}, " + _WS + "), '[+-]?[0-9]+') THEN TRY_CAST(trim({v}, " + _WS + ") AS INTEGER) END"
+INGEST_LANDMARK_SETS_SQL = (
+    """
+WITH r AS (
+  SELECT row_id, trim(image_path, """ + _WS + """) AS image_path, crops, landmarks,
+         """ + _INT.format(v="crops['left']") + """ AS l,
+         """ + _INT.format(v="crops['top']") + """ AS t,
+         """ + _INT.format(v="crops['width']") + """ AS w,
+         """ + _INT.format(v="crops['height']") + """ AS h
+  FROM landmark_sets
+),
+e AS (
+  SELECT *,
+         CASE WHEN crops IS NULL THEN 'no_box'
+              WHEN l IS NULL OR t IS NULL OR w IS NULL OR h IS NULL OR w <= 0 OR h <= 0 THEN 'bad_box'
+              WHEN landmarks IS NULL THEN 'no_points'
+              WHEN len(landmarks) < 68 OR list_bool_or(list_transform(landmarks[1:68],
+                     lambda p: p IS NULL OR len(p) <> 2 OR p[1] IS NULL OR p[2] IS NULL
+                          OR isnan(p[1]) OR isnan(p[2]) OR isinf(p[1]) OR isinf(p[2]))) THEN 'bad_points'
+         END AS error
+  FROM r
+)
+SELECT row_id, image_path,
+       CASE WHEN error IS NULL THEN l END AS "left", CASE WHEN error IS NULL THEN t END AS top,
+       CASE WHEN error IS NULL THEN w END AS width, CASE WHEN error IS NULL THEN h END AS height,
+       CASE WHEN error IS NULL THEN list_transform(landmarks[1:68], lambda p: [CAST(p[1] AS DOUBLE), CAST(p[2] AS DOUBLE)]) END AS landmarks,
+       error
+FROM e
+"""
+)
+
 
 def parsed_xml(spark: SparkSession, tables_dir: str, root: str = DATASET_ROOT) -> DataFrame:
     """Every annotation_xml row parsed and validated (with ``loaded_at``)."""

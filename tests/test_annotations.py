@@ -188,3 +188,13 @@ def test_resolve_image_paths_reads_start_tag(spark):
     assert got[1] == ("x/y.pgm", "/data/faces/x/y.pgm")
     assert got[2] == ("/abs/z.pgm", "/abs/z.pgm")
     assert got[3] == (None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_landmark_sets_matches_sql(spark, data_root, folder):
+    from tests.compare import assert_same_rows, duckdb_tables
+
+    tables = f"{data_root}/{folder}"
+    assert_same_rows(
+        jobs.ingest_landmark_sets(spark, tables, persist=False), duckdb_tables(tables), jobs.INGEST_LANDMARK_SETS_SQL
+    )
