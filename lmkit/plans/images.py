@@ -8,8 +8,6 @@ again; augmentation is the only per-epoch pixel work.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +31,31 @@ def image_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return img.image_inventory(image_files(spark, tables_dir))
 
 
-def decoded_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return img.decode_gray_images(image_files(spark, tables_dir))
+def decoded_images(spark: SparkSession, tables_dir: str, reuse: bool = True) -> DataFrame:
+    """Readable images as gray pixels; with ``reuse`` the persisted
+    ``decoded_images`` table built from the same image files is read."""
+    if not reuse:
+        return img.decode_gray_images(image_files(spark, tables_dir))
+    return warehouse.reuse_or_build(
+        spark, tables_dir, "decoded_images", ("image_files",), lambda: img.decode_gray_images(image_files(spark, tables_dir))
+    )
+
+
+def headers(spark: SparkSession, tables_dir: str, reuse: bool = True) -> DataFrame:
+    """Path, size and parsed header of every image file; with ``reuse`` the
+    persisted ``image_headers`` table built from the same files is read, so
+    matching samples to images does not rescan image content."""
+    if not reuse:
+        return img.image_headers(image_files(spark, tables_dir))
+    return warehouse.reuse_or_build(
+        spark, tables_dir, "image_headers", ("image_files",), lambda: img.image_headers(image_files(spark, tables_dir))
+    )
 
 
 def decode_gray_images(spark: SparkSession, tables_dir: str, persist: bool = True) -> DataFrame:
     """Every readable image as 8-bit gray pixels, written to the
-    ``decoded_images`` table for reuse."""
-    decoded = decoded_images(spark, tables_dir)
-    if persist:
-        path = warehouse.table_location(spark, tables_dir, "decoded_images")
-        return warehouse.overwrite(decoded, path)
-    return decoded
+    ``decoded_images`` table for reuse by later jobs."""
+    return decoded_images(spark, tables_dir, reuse=persist)
 
 
 def image_tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,21 +65,18 @@ def image_tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attached(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Split annotations with their image status and size."""
-    headers = img.image_headers(image_files(spark, tables_dir))
-    return img.attach_images(splits(spark, tables_dir, seed), headers)
+    return img.attach_images(splits(spark, tables_dir, seed), headers(spark, tables_dir))
 
 
 def attach_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample's image status: 'ok', 'missing' or 'corrupt'."""
-    headers = img.image_headers(image_files(spark, tables_dir))
-    out = img.attach_images(annotations(spark, tables_dir), headers)
+    out = img.attach_images(annotations(spark, tables_dir), headers(spark, tables_dir))
     return out.select("sample_id", "image_path", "status", "img_width", "img_height")
 
 
 def box_overhang_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples whose face box extends past their image."""
-    headers = img.image_headers(image_files(spark, tables_dir))
-    return img.box_overhang(img.attach_images(annotations(spark, tables_dir), headers))
+    return img.box_overhang(img.attach_images(annotations(spark, tables_dir), headers(spark, tables_dir)))
 
 
 def readable_samples(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -89,12 +97,7 @@ FEATURE_INPUTS = ("annotation_xml", "landmark_sets", "image_files")
 
 
 def input_signature(spark: SparkSession, tables_dir: str, names=FEATURE_INPUTS, extra: str = "") -> str:
-    """Digest of the input tables' file lists (data files are immutable in
-    a data lake: new data arrives as new files)."""
-    files = []
-    for name in names:
-        files.extend(sorted(load(spark, tables_dir, name).inputFiles()))
-    return hashlib.sha1(("\n".join(files) + "|" + extra).encode("utf-8")).hexdigest()
+    return warehouse.input_signature(spark, tables_dir, names, extra)
 
 
 def _stored_features(spark: SparkSession, tables_dir: str, signature: str) -> DataFrame | None:
@@ -104,13 +107,6 @@ def _stored_features(spark: SparkSession, tables_dir: str, signature: str) -> Da
     return warehouse.read_table(spark, warehouse.table_location(spark, tables_dir, "crop_features"))
 
 
-def _store_features(spark: SparkSession, tables_dir: str, f: DataFrame, signature: str) -> DataFrame:
-    written = warehouse.overwrite(f, warehouse.table_location(spark, tables_dir, "crop_features"))
-    meta = spark.createDataFrame([(signature,)], "signature string")
-    warehouse.overwrite(meta, warehouse.table_location(spark, tables_dir, "crop_features_meta"))
-    return written
-
-
 def features(spark: SparkSession, tables_dir: str, seed: int = 42, reuse: bool = True) -> DataFrame:
     """Readable samples with ``image_path``, ``split``, ``features`` (4x4
     grid) and the unrotated centred ``target``.
@@ -119,15 +115,11 @@ def features(spark: SparkSession, tables_dir: str, seed: int = 42, reuse: bool =
     built from the same input files and seed; otherwise the features are
     computed (XML parse, image decode and crop) and written for later jobs,
     so the pixel pipeline runs once per input rather than once per job."""
-    signature = input_signature(spark, tables_dir, extra=f"seed={seed}")
-    if reuse:
-        stored = _stored_features(spark, tables_dir, signature)
-        if stored is not None:
-            return stored
-    computed = _computed_features(spark, tables_dir, seed)
-    if reuse:
-        return _store_features(spark, tables_dir, computed, signature)
-    return computed
+    if not reuse:
+        return _computed_features(spark, tables_dir, seed)
+    return warehouse.reuse_or_build(
+        spark, tables_dir, "crop_features", FEATURE_INPUTS, lambda: _computed_features(spark, tables_dir, seed), f"seed={seed}"
+    )
 
 
 def _computed_features(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -151,9 +143,10 @@ def crop_features(spark: SparkSession, tables_dir: str, persist: bool = True, se
     """4x4 grid of mean normalised gray values per face crop, written to the
     ``crop_features`` table (with the input signature) for scoring and
     training to reuse."""
-    f = _computed_features(spark, tables_dir, seed)
     if persist:
-        f = _store_features(spark, tables_dir, f, input_signature(spark, tables_dir, extra=f"seed={seed}"))
+        f = features(spark, tables_dir, seed, reuse=True)
+    else:
+        f = _computed_features(spark, tables_dir, seed)
     return f.select("sample_id", "features")
 
 

@@ -138,3 +138,30 @@ def upsert(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> Data
         .parquet(path)
     )
     return spark.read.schema(merged.schema).parquet(path).drop(BUCKET_COLUMN)
+
+
+def input_signature(spark: SparkSession, tables_dir: str, names, extra: str = "") -> str:
+    """Digest of the input tables' file lists. Data-lake files are immutable
+    (new data arrives as new files), so equal lists mean equal inputs."""
+    from lmkit.sources.tables import load
+
+    files = []
+    for name in names:
+        files.extend(sorted(load(spark, tables_dir, name).inputFiles()))
+    return hashlib.sha1(("\n".join(files) + "|" + extra).encode("utf-8")).hexdigest()
+
+
+def reuse_or_build(spark: SparkSession, tables_dir: str, name: str, inputs, build, extra: str = "") -> DataFrame:
+    """The warehouse table ``name`` when it was built from the same input
+    files (and ``extra`` parameters); otherwise ``build()`` is written there
+    with its signature and returned as a scan of what was written."""
+    signature = input_signature(spark, tables_dir, inputs, extra)
+    path = table_location(spark, tables_dir, name)
+    meta = read_table(spark, path + "_meta")
+    if meta is not None and meta.filter(F.col("signature") == signature).take(1):
+        stored = read_table(spark, path)
+        if stored is not None:
+            return stored
+    written = overwrite(build(), path)
+    overwrite(spark.createDataFrame([(signature,)], "signature string"), path + "_meta")
+    return written
