@@ -41,14 +41,6 @@ def resolve_model(model_versions: DataFrame, checkpoints: DataFrame, best: DataF
     )
 
 
-def default_version(model_versions: DataFrame, model_name: str) -> DataFrame:
-    """The version a client gets when it names no version: the highest with
-    stage 'Production', else the highest. One row (or none)."""
-    rows = model_versions.filter(F.col("model_name") == model_name)
-    pick = F.struct((F.col("stage") == "Production").alias("prod"), F.col("version"))
-    return rows.groupBy("model_name").agg(F.max_by("version", pick).alias("version"))
-
-
 def save_improving_checkpoints(checkpoints: DataFrame, improving: DataFrame) -> DataFrame:
     """Checkpoints of epochs flagged ``improved``."""
     flagged = improving.filter(F.col("improved")).select("run_id", "epoch")

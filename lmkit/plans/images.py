@@ -15,7 +15,7 @@ from lmkit.functions import geometry as geo
 from lmkit.operators import images as img
 from lmkit.operators import sampling
 from lmkit.plans.annotations import annotations, splits
-from lmkit.plans.frames import angle_draw, centred_target
+from lmkit.plans.frames import angle_draw
 from lmkit.sources import warehouse
 from lmkit.sources.tables import load
 

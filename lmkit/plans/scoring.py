@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lmkit.functions import geometry as geo
 from lmkit.operators import sampling, scoring
-from lmkit.operators.training import batch_losses
 from lmkit.plans.frames import centred_targets
 from lmkit.plans.images import attached, features, shuffle_batches
 from lmkit.plans.training_logs import resolved_models
