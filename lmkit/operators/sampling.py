@@ -28,10 +28,23 @@ def split_samples(
     weights: Sequence[float] = (0.9, 0.1),
     names: Sequence[str] = ("train", "valid"),
     seed: int = 42,
+    method: str = "hash",
 ) -> DataFrame:
     """Add ``split``: rows go to ``names[i]`` when the draw of
     ``'<seed>:split:<key>'`` falls in the i-th cumulative weight interval.
-    Splitting on the image path keeps all samples of an image together."""
+    Splitting on the image path keeps all samples of an image together.
+
+    ``method='spark'`` uses ``DataFrame.randomSplit`` instead: rows (not
+    images) are split, and the result depends on the input partitioning, so
+    it is only reproducible for an identically partitioned input."""
+    if method == "spark":
+        out = None
+        for name, part in zip(names, df.randomSplit([float(w) for w in weights], seed)):
+            labelled = part.withColumn("split", F.lit(name))
+            out = labelled if out is None else out.unionByName(labelled)
+        return out
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}; use 'hash' or 'spark'")
     total = float(sum(weights))
     u = uniform_draw("split", F.col(key), seed)
     expr = None

@@ -77,3 +77,13 @@ def test_split_sizes(spark):
     df = spark.createDataFrame([("train",)] * 130 + [("valid",)] * 9, "split string")
     got = {r["split"]: (r["samples"], r["batch_size"], r["steps"]) for r in sampling.split_sizes(df).collect()}
     assert got == {"train": (130, 64, 3), "valid": (9, 8, 2)}
+
+
+def test_random_split_method_is_disjoint_and_complete(spark):
+    df = spark.range(2000).select(F.col("id").cast("string").alias("image_path"))
+    out = sampling.split_samples(df, method="spark").collect()
+    assert len(out) == 2000 and len({r["image_path"] for r in out}) == 2000
+    share = sum(r["split"] == "train" for r in out) / 2000
+    assert abs(share - 0.9) < 0.03
+    hashed = sampling.split_samples(df).collect()
+    assert abs(sum(r["split"] == "train" for r in hashed) / 2000 - 0.9) < 0.02
