@@ -125,3 +125,26 @@ def test_features_are_reused_only_for_the_same_inputs(spark, sf0001):
     assert image_jobs._stored_features(spark, sf0001, image_jobs.input_signature(spark, sf0001, extra="seed=7")) is None
     fresh = sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001, reuse=False).collect())
     assert fresh == first
+
+
+def test_scheduled_chain_runs_each_task_once(spark, sf0001):
+    log = training.scheduled_retraining(spark, sf0001, epochs=1).collect()
+    assert [(r["task"], r["status"]) for r in log] == [
+        ("preprocess", "success"), ("train", "success"), ("batch_inference", "success")
+    ]
+
+
+def test_a_failed_task_is_retried_once():
+    attempts = []
+
+    def flaky():
+        attempts.append(1)
+        if len(attempts) == 1:
+            raise RuntimeError("made-up transient failure")
+
+    log = []
+    assert training._run_with_retry("t", flaky, 1, log)
+    assert [r[2] for r in log] == ["failed", "success"]
+    log2 = []
+    assert not training._run_with_retry("t", lambda: 1 / 0, 1, log2)
+    assert [r[2] for r in log2] == ["failed", "failed"]
