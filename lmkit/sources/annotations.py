@@ -53,6 +53,6 @@ def read_annotation_files(spark: SparkSession, path: str, row_tag: str = "image"
     )
     cols = [c for c in df.columns]
     return df.select(
-        F.input_file_name().alias("source_file"),
+        F.col("_metadata.file_path").alias("source_file"),
         F.struct(*[F.col(c) for c in cols]).alias("xml_struct"),
     )
