@@ -1,8 +1,9 @@
 """Training loss logs: clean the per-step log and derive the curves and
 epoch results a training loop prints.
 
-Windows here are partitioned by run, epoch and phase (or by run), so each
-window task holds one epoch's steps of one run, never the whole log.
+Step-ordered results (lateness, the running loss) are computed over range
+partitions with small carry tables, so one very long epoch still spreads
+over many tasks; the only plain windows run over per-run epoch results.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lmkit.operators.sampling import later_minimum, running_totals
+
 INF = float("inf")
 
 
@@ -30,14 +33,12 @@ def clean_training_log(steps: DataFrame) -> DataFrame:
     distinct = steps.dropDuplicates(["log_id"]).withColumn(
         "phase", F.lower(F.regexp_replace(F.col("phase"), "^\\s+|\\s+$", ""))
     )
-    later = (
-        Window.partitionBy("run_id", "epoch", "phase")
-        .orderBy("step")
-        .rangeBetween(1, Window.unboundedFollowing)
+    # Steps are unique within run, epoch and phase; log_id breaks any tie.
+    with_next = later_minimum(distinct, ["run_id", "epoch", "phase"], ["step", "log_id"], "logged_at", "_next_logged")
+    late = F.greatest(
+        F.coalesce(_seconds_between(F.col("logged_at"), F.col("_next_logged")), F.lit(0.0)), F.lit(0.0)
     )
-    next_logged = F.min("logged_at").over(later)
-    late = F.greatest(F.coalesce(_seconds_between(F.col("logged_at"), next_logged), F.lit(0.0)), F.lit(0.0))
-    return distinct.select(
+    return with_next.select(
         "log_id",
         "run_id",
         "epoch",
@@ -71,14 +72,9 @@ def epoch_losses(clean: DataFrame) -> DataFrame:
 def running_loss(clean: DataFrame) -> DataFrame:
     """Cumulative mean of non-null step losses within run, epoch and phase,
     ordered by step (not arrival): the plotted loss curve."""
-    upto = (
-        Window.partitionBy("run_id", "epoch", "phase")
-        .orderBy("step")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return clean.select(
-        "run_id", "epoch", "phase", "step", F.avg("loss").over(upto).alias("running_loss")
-    )
+    totals = running_totals(clean, ["run_id", "epoch", "phase"], ["step", "log_id"], "loss")
+    mean = F.when(F.col("_run_n") > 0, F.col("_run_sum") / F.col("_run_n"))
+    return totals.select("run_id", "epoch", "phase", "step", mean.alias("running_loss"))
 
 
 def _usable(loss: Column) -> Column:

@@ -195,3 +195,51 @@ def split_sizes(splits: DataFrame, sizes: dict[str, int] | None = None) -> DataF
         bs.cast("int").alias("batch_size"),
         F.ceil(F.col("samples") / bs).cast("bigint").alias("steps"),
     )
+
+
+def running_totals(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str, prefix: str = "_run"
+) -> DataFrame:
+    """Add ``<prefix>_sum`` and ``<prefix>_n``: the sum and count of non-null
+    ``value`` over rows of the group up to and including this one, in the
+    total order ``order_cols``. Computed per range partition plus a small
+    table of per-partition totals, so a huge group spans many tasks."""
+    tagged = ordered_partitions(df, group_cols, order_cols)
+    upto = Window.partitionBy("_pid", *group_cols).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    v = F.col(value)
+    local = tagged.withColumn("_ls", F.sum(v).over(upto)).withColumn("_ln", F.count(v).over(upto))
+    totals = tagged.groupBy("_pid", *group_cols).agg(F.sum(v).alias("_ts"), F.count(v).alias("_tn"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *group_cols, F.sum("_ts").over(before).alias("_os"), F.sum("_tn").over(before).alias("_on")
+    )
+    out = local.join(offsets, ["_pid", *group_cols], "left")
+    # A null partial sum means no non-null value so far; keep NaN and
+    # infinities as arithmetic gives them.
+    total_sum = F.when(F.col("_os").isNull(), F.col("_ls")).when(F.col("_ls").isNull(), F.col("_os")).otherwise(
+        F.col("_os") + F.col("_ls")
+    )
+    return out.select(
+        *df.columns,
+        total_sum.alias(f"{prefix}_sum"),
+        (F.coalesce(F.col("_on"), F.lit(0)) + F.col("_ln")).alias(f"{prefix}_n"),
+    )
+
+
+def later_minimum(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str, out_col: str
+) -> DataFrame:
+    """Add ``out_col``: the minimum of ``value`` over the rows after this one
+    in its group (total order ``order_cols``); null for the last row. Range
+    partitioned, with a small table carrying minima across partitions."""
+    tagged = ordered_partitions(df, group_cols, order_cols)
+    after = Window.partitionBy("_pid", *group_cols).orderBy("_local").rowsBetween(1, Window.unboundedFollowing)
+    local = tagged.withColumn("_lm", F.min(value).over(after))
+    mins = tagged.groupBy("_pid", *group_cols).agg(F.min(value).alias("_pm"))
+    later = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)
+    carry = mins.select("_pid", *group_cols, F.min("_pm").over(later).alias("_cm"))
+    out = local.join(carry, ["_pid", *group_cols], "left")
+    m = F.when(F.col("_lm").isNull(), F.col("_cm")).when(F.col("_cm").isNull(), F.col("_lm")).otherwise(
+        F.least(F.col("_lm"), F.col("_cm"))
+    )
+    return out.select(*df.columns, m.alias(out_col))

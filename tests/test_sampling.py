@@ -87,3 +87,29 @@ def test_random_split_method_is_disjoint_and_complete(spark):
     assert abs(share - 0.9) < 0.03
     hashed = sampling.split_samples(df).collect()
     assert abs(sum(r["split"] == "train" for r in hashed) / 2000 - 0.9) < 0.02
+
+
+def test_running_totals_and_later_minimum_on_one_hot_group(spark):
+    import math
+    import random
+
+    rng = random.Random(3)
+    vals = [None if rng.random() < 0.1 else rng.random() for _ in range(3000)]
+    vals[1500] = float("nan")
+    rows = [("hot", i, v, rng.random()) for i, v in enumerate(vals)] + [("cold", 0, 1.0, 0.5)]
+    df = spark.createDataFrame(rows, "g string, step int, v double, t double").repartition(9)
+    got = {(r["g"], r["step"]): r for r in sampling.running_totals(df, ["g"], ["step"], "v").collect()}
+    s, n = None, 0
+    for i, v in enumerate(vals):
+        if v is not None:
+            s = v if s is None else s + v
+            n += 1
+        r = got[("hot", i)]
+        assert r["_run_n"] == n
+        assert (s is None and r["_run_sum"] is None) or (math.isnan(s) and math.isnan(r["_run_sum"])) or abs(r["_run_sum"] - s) < 1e-9
+    mins = {(r["g"], r["step"]): r["m"] for r in sampling.later_minimum(df, ["g"], ["step"], "t", "m").collect()}
+    ts = [r[3] for r in rows if r[0] == "hot"]
+    for i in range(3000):
+        want = min(ts[i + 1 :]) if i < 2999 else None
+        assert mins[("hot", i)] == want
+    assert mins[("cold", 0)] is None
