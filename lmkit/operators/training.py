@@ -79,7 +79,7 @@ def run_shards(batches: DataFrame, state: AdamState, lr: float, shards: int) ->
     ``batches`` has ``shard``, ``batch``, ``position``, ``features`` and
     ``target``. Returns per-step rows (``kind='step'``: step loss before the
     update) and one ``kind='params'`` row per shard with its final weights,
-    moments, step count and rows."""
+    moments, step count, rows and the sum of its step losses."""
     spark = batches.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast((state.weights, state.m, state.v, state.t))
@@ -121,7 +121,8 @@ def run_shards(batches: DataFrame, state: AdamState, lr: float, shards: int) ->
                 params = pd.DataFrame(
                     {
                         "kind": ["params"], "shard": [self.id], "step": [self.step], "batch": [None],
-                        "loss": [None], "rows": [self.rows], "weights": [self.st.weights.tolist()],
+                        "loss": [float(sum(s[2] for s in self.steps))], "rows": [self.rows],
+                        "weights": [self.st.weights.tolist()],
                         "m": [self.st.m.tolist()], "v": [self.st.v.tolist()], "t": [self.st.t],
                     }
                 )
