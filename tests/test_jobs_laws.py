@@ -148,3 +148,20 @@ def test_a_failed_task_is_retried_once():
     log2 = []
     assert not training._run_with_retry("t", lambda: 1 / 0, 1, log2)
     assert [r[2] for r in log2] == ["failed", "failed"]
+
+
+def test_prediction_records_round_trip_in_every_format(spark, sf001):
+    import json
+
+    from lmkit.plans import scoring as scoring_jobs
+
+    outs = {fmt: scoring_jobs.write_predictions(spark, sf001, fmt) for fmt in ("json", "parquet", "csv")}
+    keyed = {}
+    for fmt, df in outs.items():
+        rows = sorted((r["filename"], r["landmarks"], r["error"]) for r in df.collect())
+        keyed[fmt] = rows
+    assert keyed["json"] == keyed["parquet"] == keyed["csv"]
+    ok = [r for r in keyed["json"] if r[2] is None]
+    bad = [r for r in keyed["json"] if r[2] is not None]
+    assert ok and all(len(json.loads(r[1])) == 68 for r in ok)
+    assert all(r[1] is None and r[2] in ("missing", "corrupt") for r in bad)
