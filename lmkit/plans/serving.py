@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lmkit.operators import serving
 from lmkit.plans.training_logs import resolved_models
@@ -134,8 +135,15 @@ GROUP BY o.model_name, o.model_version
 """
 
 
-def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.request_outcomes(load(spark, tables_dir, "requests"))
+def outcomes(spark: SparkSession, tables_dir: str, status: str | None = None) -> DataFrame:
+    """Request outcomes, optionally of one status only. Repeated log rows are
+    identical copies, so filtering before de-duplication is exact; it lets
+    the predicate reach the Parquet scan and shrinks the de-duplication
+    shuffle to the rows the metric needs."""
+    requests = load(spark, tables_dir, "requests")
+    if status is not None:
+        requests = requests.filter(F.col("status") == status)
+    return serving.request_outcomes(requests)
 
 
 def request_outcomes(spark: SparkSession, tables_dir: str, persist: bool = True) -> DataFrame:
@@ -165,12 +173,12 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images per second of each successful request with positive duration."""
-    return serving.request_throughput(outcomes(spark, tables_dir))
+    return serving.request_throughput(outcomes(spark, tables_dir, "success"))
 
 
 def throughput_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and sum of per-request throughput observations."""
-    return serving.throughput_summary(serving.request_throughput(outcomes(spark, tables_dir)))
+    return serving.throughput_summary(serving.request_throughput(outcomes(spark, tables_dir, "success")))
 
 
 def hourly_serving_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +188,7 @@ def hourly_serving_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed requests by kind of error and model."""
-    return serving.error_breakdown(outcomes(spark, tables_dir))
+    return serving.error_breakdown(outcomes(spark, tables_dir, "failed"))
 
 
 def top_clients(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -197,7 +205,7 @@ def model_version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50 and p95 latency per model and day."""
-    return serving.latency_quantiles(outcomes(spark, tables_dir))
+    return serving.latency_quantiles(outcomes(spark, tables_dir, "success"))
 
 
 def distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
