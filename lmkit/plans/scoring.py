@@ -47,11 +47,16 @@ def _checkpoint(spark, tables_dir, checkpoint_id):
     return checkpoint_id
 
 
-def scored(spark: SparkSession, tables_dir: str, checkpoint_id: int | None = None) -> DataFrame:
-    """Readable samples with features, targets and predictions."""
+def scored(
+    spark: SparkSession, tables_dir: str, checkpoint_id: int | None = None, keep: tuple[str, ...] = ("sample_id",)
+) -> DataFrame:
+    """Readable samples' ``keep`` columns with predictions. Only the kept
+    columns and the features are read, since the scoring stage passes its
+    input columns through."""
     ck = _checkpoint(spark, tables_dir, checkpoint_id)
     w = scoring.load_weights(load(spark, tables_dir, "checkpoints"), ck)
-    return scoring.predict_linear(features(spark, tables_dir), w).withColumn("checkpoint_id", F.lit(ck).cast("bigint"))
+    rows = features(spark, tables_dir).select(*keep, "features")
+    return scoring.predict_linear(rows, w).withColumn("checkpoint_id", F.lit(ck).cast("bigint"))
 
 
 def predict_samples(spark: SparkSession, tables_dir: str, checkpoint_id: int | None = None) -> DataFrame:
@@ -173,7 +178,7 @@ def write_records(records: DataFrame, path: str, fmt: str = "json") -> DataFrame
 def write_predictions(spark: SparkSession, tables_dir: str, fmt: str = "json", checkpoint_id: int | None = None) -> DataFrame:
     """Export predictions as response records in JSON, Parquet or CSV, with
     error records for unreadable samples; returns the records read back."""
-    s = scored(spark, tables_dir, checkpoint_id)
+    s = scored(spark, tables_dir, checkpoint_id, keep=("sample_id", "image_path"))
     unreadable = attached(spark, tables_dir).filter(F.col("status") != "ok")
     records = response_records(s, unreadable)
     path = warehouse.table_location(spark, tables_dir, f"predictions_{fmt}")

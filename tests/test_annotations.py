@@ -198,3 +198,12 @@ def test_ingest_landmark_sets_matches_sql(spark, data_root, folder):
     assert_same_rows(
         jobs.ingest_landmark_sets(spark, tables, persist=False), duckdb_tables(tables), jobs.INGEST_LANDMARK_SETS_SQL
     )
+
+
+def test_split_share_at_scale(spark, data_root):
+    from pyspark.sql import functions as F
+
+    s = jobs.splits(spark, f"{data_root}/sf0.1").select("image_path", "split").distinct()
+    paths = s.count()
+    train = s.filter(F.col("split") == "train").count()
+    assert paths >= 1000 and abs(train / paths - 0.9) <= 0.02
