@@ -162,6 +162,9 @@ def reuse_or_build(spark: SparkSession, tables_dir: str, name: str, inputs, buil
         stored = read_table(spark, path)
         if stored is not None:
             return stored
+    # Invalidate first and record the signature only after the table is
+    # complete, so a job lost mid-write leaves a table that is rebuilt.
+    overwrite(spark.createDataFrame([("building",)], "signature string"), path + "_meta")
     written = overwrite(build(), path)
     overwrite(spark.createDataFrame([(signature,)], "signature string"), path + "_meta")
     return written
