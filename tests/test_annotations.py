@@ -207,3 +207,55 @@ def test_split_share_at_scale(spark, data_root):
     paths = s.count()
     train = s.filter(F.col("split") == "train").count()
     assert paths >= 1000 and abs(train / paths - 0.9) <= 0.02
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_duplicate_groups_match_python(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    xml = pq.read_table(f"{tables}/annotation_xml.parquet").to_pylist()
+    tab = pq.read_table(f"{tables}/landmark_sets.parquet").to_pylist()
+    want = {}
+    for r in xml:
+        g = want.setdefault(("xml", r["xml"]), [0, None, set()])
+        g[0] += 1
+        g[1] = r["record_id"] if g[1] is None else min(g[1], r["record_id"])
+        g[2].add(r["source_file"])
+    for r in tab:
+        g = want.setdefault(("table", r["image_path"].strip()), [0, None, {None}])
+        g[0] += 1
+        g[1] = r["row_id"] if g[1] is None else min(g[1], r["row_id"])
+    want = {k: (v[0], v[1], len(v[2])) for k, v in want.items() if v[0] >= 2}
+    got = {(r["source"], r["group_key"]): (r["rows"], r["first_row"], r["files"]) for r in jobs.duplicate_annotations(spark, tables).collect()}
+    assert got == want
+
+
+def test_error_count_shares_add_up(spark, sf001):
+    rows = jobs.annotation_error_counts(spark, sf001).collect()
+    per = {}
+    for r in rows:
+        per.setdefault((r["source"], r["file"]), []).append(r["share"])
+    assert all(abs(sum(v) - 1.0) < 1e-12 for v in per.values())
+    xml_total = sum(r["rows"] for r in rows if r["source"] == "xml")
+    assert xml_total == pq.read_table(f"{sf001}/annotation_xml.parquet").num_rows
+
+
+def test_box_overhang_matches_python(spark, sf001):
+    from lmkit.plans import images as image_jobs
+
+    attached = {r["sample_id"]: r for r in image_jobs.attached(spark, sf001).collect()}
+    merged = {r["sample_id"]: r for r in jobs.annotations(spark, sf001).collect()}
+    want = {}
+    for sid, a in attached.items():
+        if a["status"] != "ok":
+            continue
+        m = merged[sid]
+        iw, ih = a["img_width"], a["img_height"]
+        over = (max(0, -m["left"]), max(0, -m["top"]), max(0, m["left"] + m["width"] - iw), max(0, m["top"] + m["height"] - ih))
+        if any(over):
+            out = sum(1 for x, y in m["landmarks"] if x < 0 or y < 0 or x >= iw or y >= ih)
+            want[sid] = (*over, out)
+    got = {
+        r["sample_id"]: (r["over_left"], r["over_top"], r["over_right"], r["over_bottom"], r["outside_points"])
+        for r in image_jobs.box_overhang_report(spark, sf001).collect()
+    }
+    assert got == want and got
