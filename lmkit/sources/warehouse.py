@@ -1,7 +1,8 @@
 """Warehouse tables in a shared folder: keyed upserts and idempotent appends.
 
 The warehouse root comes from the session: ``spark.lmkit.warehouse`` when
-set, otherwise ``<spark.checkpoint.dir>/lmkit-warehouse``. Both must name a
+set, otherwise ``<spark.checkpoint.dir>/lmkit-warehouse``; tables live under
+``v<library version>/in-<input digest>/`` there. Both must name a
 folder every executor can reach (HDFS, object store, shared file system). A
 machine-local folder is only suitable for local-mode tests. Tables are plain
 Parquet folders, so any Spark job can read them.
@@ -19,6 +20,8 @@ import hashlib
 import tempfile
 
 from pyspark.errors import AnalysisException
+
+from lmkit import __version__
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if spark.sparkContext.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="lmkit-checkpoints-")
         spark.sparkContext.setCheckpointDir(folder)
+        # Pin the warehouse root: later calls see the context's checkpoint
+        # folder, which Spark places in a new sub-folder of this one.
+        if not spark.conf.get(WAREHOUSE_CONF, None):
+            spark.conf.set(WAREHOUSE_CONF, folder + "/lmkit-warehouse")
         return folder
     return None
 
@@ -53,13 +60,17 @@ def warehouse_root(spark: SparkSession, tables_dir: str | None = None) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         ck = checkpoint_dir(spark)
+        root = spark.conf.get(WAREHOUSE_CONF, None)
+    if not root:
         if not ck:
             raise RuntimeError(
                 "No shared folder for tables: set spark.checkpoint.dir or "
                 f"{WAREHOUSE_CONF} to a folder all executors can reach"
             )
         root = ck.rstrip("/") + "/lmkit-warehouse"
-    root = root.rstrip("/")
+    # Table layouts and stream state belong to a library version; a new
+    # version never reads what an older one wrote.
+    root = f"{root.rstrip('/')}/v{__version__}"
     if tables_dir:
         tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
         root = f"{root}/in-{tag}"
