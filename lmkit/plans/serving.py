@@ -136,14 +136,20 @@ GROUP BY o.model_name, o.model_version
 
 
 def outcomes(spark: SparkSession, tables_dir: str, status: str | None = None) -> DataFrame:
-    """Request outcomes, optionally of one status only. Repeated log rows are
-    identical copies, so filtering before de-duplication is exact; it lets
-    the predicate reach the Parquet scan and shrinks the de-duplication
+    """Request outcomes, optionally of one status only.
+
+    All outcomes are de-duplicated once per input and kept as the
+    ``outcome_snapshot`` table (rebuilt when the request files change), so
+    the metrics do not each shuffle the whole log again. Repeated log rows
+    are identical copies, so filtering one status before de-duplication is
+    exact; it lets the predicate reach the Parquet scan and shrinks the
     shuffle to the rows the metric needs."""
     requests = load(spark, tables_dir, "requests")
     if status is not None:
-        requests = requests.filter(F.col("status") == status)
-    return serving.request_outcomes(requests)
+        return serving.request_outcomes(requests.filter(F.col("status") == status))
+    return warehouse.reuse_or_build(
+        spark, tables_dir, "outcome_snapshot", ("requests",), lambda: serving.request_outcomes(requests)
+    )
 
 
 def request_outcomes(spark: SparkSession, tables_dir: str, persist: bool = True) -> DataFrame:
