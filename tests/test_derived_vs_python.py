@@ -56,3 +56,16 @@ def test_batch_mse_in_sample_order(spark, sf001):
         chunk = p[8 * b : 8 * b + 8]
         assert got[b]["rows"] == len(chunk)
         assert math.isclose(got[b]["mse"], sum(r["sq_error"] for r in chunk) / (len(chunk) * 136), rel_tol=1e-12)
+
+
+def test_image_tensors_match_numpy(spark, sf001):
+    decoded = {r["image_path"]: r for r in images.decoded_images(spark, sf001).collect()}
+    got = {r["image_path"]: r for r in images.image_tensors(spark, sf001).collect()}
+    assert got.keys() == decoded.keys()
+    for path, d in decoded.items():
+        v = np.frombuffer(d["pixels"], dtype=np.uint8) / 255.0 * 2.0 - 1.0
+        g = got[path]
+        assert g["n_values"] == d["width"] * d["height"] == v.size
+        assert math.isclose(g["min_value"], v.min(), abs_tol=1e-12)
+        assert math.isclose(g["max_value"], v.max(), abs_tol=1e-12)
+        assert math.isclose(g["mean_value"], v.mean(), abs_tol=1e-12)
