@@ -153,3 +153,15 @@ def test_crop_checksums_match_numpy(spark, data_root, folder):
         im = np.frombuffer(d["pixels"], dtype=np.uint8).reshape(d["height"], d["width"])
         c = raster.crop(im, r["left"], r["top"], r["width"], r["height"])
         assert raster.checksums(c) == (r["crop_sum"], r["crop_weighted"])
+
+
+def test_inventory_matches_numpy_on_odd_tables(spark, odd_dir):
+    rows = pq.read_table(f"{odd_dir}/image_files.parquet").to_pylist()
+    got = {r["image_path"]: r for r in img.image_inventory(spark.read.parquet(f"{odd_dir}/image_files.parquet")).collect()}
+    assert len(got) == len(rows)
+    for r in rows:
+        g = got[r["path"][len("file:"):]]
+        if g["readable"]:
+            assert (g["gray_sum"], g["gray_weighted"]) == raster.checksums(_gray_of(r["content"]))
+        else:
+            assert g["gray_sum"] is None and g["width"] is None
