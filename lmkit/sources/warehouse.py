@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 
@@ -179,3 +180,8 @@ def reuse_or_build(spark: SparkSession, tables_dir: str, name: str, inputs, buil
     written = overwrite(build(), path)
     overwrite(spark.createDataFrame([(signature,)], "signature string"), path + "_meta")
     return written
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new path for one run's files, in the shared warehouse folder."""
+    return f"{warehouse_root(spark)}/runs/{name}-{uuid.uuid4().hex}"
