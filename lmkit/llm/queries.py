@@ -6,14 +6,45 @@ the operator's output, so that results of two runs can be compared row by row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmkit.llm import chat, near_duplicates, quality, vector_search, warc
+from lmkit.llm import bpe, chat, language, near_duplicates, packing, quality, vector_search, warc
 from lmkit.sources.tables import load
 from lmkit.sources.warehouse import fresh_folder
 
 
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, piece by piece.
+    ``tokenizers``: the folder of tokenizer files, TOKENIZER_DIR by default."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_pieces(packing.token_pieces(load(spark, tables_dir, "documents"), file))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labels."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language.train(docs.where(~held_out))
+    predicted = language.identify_language(docs.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document, decode it again, and digest both."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, file), file)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _hex(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _hex(F.col("text")).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one that stays of each."""
     return near_duplicates.near_duplicates(load(spark, tables_dir, "documents"))
