@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmkit.llm import bpe, chat, language, near_duplicates, packing, quality, vector_search, warc
+from lmkit.llm import bpe, chat, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, vector_search, warc
 from lmkit.sources.tables import load
 from lmkit.sources.warehouse import fresh_folder
 
@@ -74,6 +74,20 @@ def _hex(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages of earlier ones."""
+    left = repeated_words.remove_repeated_passages(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", _hex(F.col("kept_text")).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    left = repeated_bytes.remove_repeated_strings(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read turns and loss text back and digest them."""
     formatted = chat.format_chats(turns)

@@ -66,6 +66,11 @@ class SpanHashes:
         raw = (self.sums[ends] - self.sums[starts]) * _power_table(_INVERSE, len(self.sums))[starts]
         return mix(raw + (ends - starts).astype(np.uint64))
 
+    def equal(self, a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether the spans of equal length from ``a`` and from ``b`` have one hash."""
+        shift = _power_table(_INVERSE, len(self.sums))
+        return (self.sums[a + lengths] - self.sums[a]) * shift[a] == (self.sums[b + lengths] - self.sums[b]) * shift[b]
+
     def windows(self, length: int) -> np.ndarray:
         """Hashes of all spans of one length, by start."""
         n = len(self.sums) - length
