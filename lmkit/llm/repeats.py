@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lmkit.llm.text_arrays import SpanHashes, Texts, blocks
+from lmkit.llm.text_arrays import SpanHashes, Texts, blocks, mix, repeated
 from lmkit.runtime import ship_package
 from lmkit.sources.warehouse import fresh_folder, overwrite
 
@@ -58,10 +58,12 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(values: np.ndarray, offsets: np.ndarray, passages: Passages) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor: first window, number of
-    windows, place of the anchor in the first, gram hash, hash of all the run's text."""
+    windows, place of the anchor in the first, period, gram hash, hash of the
+    run's text. Where text repeats itself, the equal runs in a row count as one
+    run; its period is the number of windows after which it repeats."""
     length, gram, n = passages.length, passages.gram, len(values)
     if n < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     hashes = hashes_of(values)
     grams = hashes.windows(gram)
     # The place in the low bits makes the leftmost of equal grams the anchor.
@@ -72,9 +74,15 @@ def anchors(values: np.ndarray, offsets: np.ndarray, passages: Passages) -> tupl
     new[1:] &= (at[1:] != at[:-1]) | ~inside[:-1]
     first = np.flatnonzero(new)
     if not len(first):
-        return (first,) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (first,) * 4 + (np.zeros(0, np.uint64),) * 2
     count = np.add.reduceat(inside.astype(np.int64), first)
-    return first, count, at[first] - first, grams[at[first]], hashes.spans(first, first + count - 1 + length)
+    around = hashes.spans(first, first + count - 1 + length)
+    again = np.zeros(len(first), bool)
+    again[1:] = (around[1:] == around[:-1]) & (count[1:] == count[:-1]) & (first[1:] == first[:-1] + count[:-1])
+    heads = np.flatnonzero(~again)
+    total = np.add.reduceat(count, heads)
+    first, period = first[heads], count[heads]
+    return first, total, at[first] - first, period, grams[at[first]], around[heads]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -85,18 +93,20 @@ def _find_anchors(passages: Passages):
     def find(batches):
         for rows, texts in blocks(batches, "text"):
             values, offsets = passages.units(texts)
-            first, count, place, gram, around = anchors(values, offsets, passages)
+            first, count, place, period, gram, around = anchors(values, offsets, passages)
             owner = np.searchsorted(offsets, first, "right") - 1
             doc_ids = rows.column(0).take(pa.array(owner))
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array((first - offsets[owner])), pa.array(count.astype(np.int32)), pa.array(place.astype(np.int32)), _signed(gram), _signed(around)],
-                names=["doc_id", "start", "windows", "place", "gram", "around"],
+                [doc_ids, pa.array(first - offsets[owner])]
+                + [pa.array(column.astype(np.int32)) for column in (count, place, period)]
+                + [_signed(gram), _signed(around)],
+                names=["doc_id", "start", "windows", "place", "period", "gram", "around"],
             )
 
     return find
 
 
-STRETCH = "doc_id long, start long, windows int, place int, key long, content binary"
+STRETCH = "doc_id long, start long, windows int, place int, period int, key long, content binary"
 
 
 def _cut_stretches(passages: Passages, crowd: int):
@@ -111,15 +121,16 @@ def _cut_stretches(passages: Passages, crowd: int):
                     start, windows, key = offsets[i] + run["start"], run["windows"], run["gram"]
                     if run["n"] <= crowd:
                         content = values[start : start + windows - 1 + passages.length].tobytes()
-                        out.append((doc_id, run["start"], windows, run["place"], key, content))
+                        out.append((doc_id, run["start"], windows, run["place"], run["period"], key, content))
                         continue
                     hashes = hashes or hashes_of(values)
                     for j in range(windows):
                         own = hashes.spans(np.array([start + j]), np.array([start + j + passages.length]))
                         content = values[start + j : start + j + passages.length].tobytes()
-                        out.append((doc_id, run["start"] + j, 1, run["place"] - j, int(own.view(np.int64)[0]), content))
+                        place = run["place"] - j % run["period"]
+                        out.append((doc_id, run["start"] + j, 1, place, 1, int(own.view(np.int64)[0]), content))
             if out:
-                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), types)], names=[field.split()[0] for field in STRETCH.split(", ")]
                 )
@@ -135,13 +146,22 @@ def _compare(passages: Passages, dtype: str, rows_at_once: int = 20_000):
         count = table["windows"].to_numpy().astype(np.int64)
         values = np.frombuffer(b"".join(table["content"].to_pylist()), dtype)
         sizes = count - 1 + passages.length
+        begin = np.cumsum(sizes) - sizes
+        key = np.unique(table["key"].to_numpy(), return_inverse=True)[1]
+        # A window reaches far beyond the gram on its right or on its left. Where no
+        # other stretch goes on alike on that side, it has no equal.
+        at, reach = begin + table["place"].to_numpy(), (passages.length - passages.gram) // 2
+        hashes = hashes_of(values)
+        right = repeated(mix(hashes.spans(at, np.minimum(at + passages.gram + reach, begin + sizes)) + key.astype(np.uint64)))
+        left = repeated(mix(hashes.spans(np.maximum(at - reach, begin), at + passages.gram) + key.astype(np.uint64)))
         row = np.repeat(np.arange(len(count)), count)
         step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         # Equal windows have their anchor at the same place.
-        place = table["place"].to_numpy()[row] - step
-        key = np.unique(table["key"].to_numpy(), return_inverse=True)[1][row]
-        starts = (np.cumsum(sizes) - sizes)[row] + step
-        same = passages.same_windows(values, starts, key * passages.length + place, passages.length)
+        place = table["place"].to_numpy()[row] - step % table["period"].to_numpy()[row]
+        likely = np.where(place <= reach, right[row], left[row])
+        alone = np.bincount(row[~likely], minlength=len(count)) > 0
+        row, step, place = row[likely], step[likely], place[likely]
+        same = passages.same_windows(values, begin[row] + step, key[row] * passages.length + place, passages.length)
         doc_ids = table["doc_id"].to_numpy()[row]
         order = np.lexsort((doc_ids, same))
         head = np.ones(len(order), bool)
@@ -151,7 +171,7 @@ def _compare(passages: Passages, dtype: str, rows_at_once: int = 20_000):
         told = repeat & (row >= carried)
         found = [doc_ids[told], (table["start"].to_numpy()[row] + step)[told], np.ones(told.sum(), np.int32)]
         batch = pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["doc_id", "start", "windows"])
-        return batch, np.bincount(row[~repeat], minlength=len(count)) > 0
+        return batch, alone | (np.bincount(row[~repeat], minlength=len(count)) > 0)
 
     def compare(batches):
         held, carried = [], 0
@@ -184,7 +204,7 @@ def repeated_runs(docs: DataFrame, passages: Passages, crowd: int = 100_000) ->
     docs = docs.where("doc_id is not null")
     dtype = passages.units(Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64)))[0].dtype.str
     found = docs.mapInArrow(
-        _find_anchors(passages), "doc_id long, start long, windows int, place int, gram long, around long"
+        _find_anchors(passages), "doc_id long, start long, windows int, place int, period int, gram long, around long"
     )
     by_gram, by_text = Window.partitionBy("gram"), Window.partitionBy("gram", "around")
     judged = (
@@ -196,11 +216,11 @@ def repeated_runs(docs: DataFrame, passages: Passages, crowd: int = 100_000) ->
         .withColumn("whole", F.col("doc_id") > F.min("doc_id").over(by_text))
         .withColumn("others", (F.min("around").over(by_gram) != F.max("around").over(by_gram)) & (F.max("doc_id").over(by_gram) != F.col("lowest")))
         .where("whole or others")
-        .select("doc_id", "start", "windows", "place", "gram", "n", "whole")
+        .select("doc_id", "start", "windows", "place", "period", "gram", "n", "whole")
     )
     judged = overwrite(judged, fresh_folder(spark, "anchors"))
     contested = (
-        judged.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "place", "gram", "n")).alias("contested"))
+        judged.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "place", "period", "gram", "n")).alias("contested"))
     )
     stretches = docs.join(contested, "doc_id").select("doc_id", "text", "contested").mapInArrow(_cut_stretches(passages, crowd), STRETCH)
     repeats = (
