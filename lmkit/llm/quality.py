@@ -104,33 +104,22 @@ def _take(texts: Texts, rows: np.ndarray) -> Texts:
     return Texts(texts.data[np.repeat(rows, sizes)], np.concatenate([[0], np.cumsum(sizes[rows])]))
 
 
-def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> tuple[Rule, ...]:
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500) -> tuple[Rule, ...]:
     """Time every rule on at most ``sample_rows`` texts and put those first
     that reject most per second. Only the order depends on the sample."""
-
-    def measure(batches):
-        for _, texts in blocks(batches, "text"):
-            counts = text_counts(texts)
-            spent, rejected = [], []
-            for rule in rules:
-                began = time.perf_counter()
-                rejected.append(int(rule.rejects(texts, counts).sum()))
-                spent.append(time.perf_counter() - began)
-            yield pa.RecordBatch.from_pydict({"rule": list(range(len(rules))), "s": spent, "rejected": rejected})
-
-    measured = (
-        docs.select(F.col("text").cast("string").alias("text"))
-        .limit(sample_rows)
-        .mapInArrow(measure, "rule long, s double, rejected long")
-        .groupBy("rule")
-        .agg((F.sum("rejected") / F.sum("s")).alias("rate"))
-        .collect()
-    )
-    rate = {row["rule"]: row["rate"] for row in measured}
-    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -rate.get(i, 0.0)))
-
-
-def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> DataFrame:
+    rows = docs.select(F.col("text").cast("string").alias("text")).head(sample_rows)
+    sample = pa.RecordBatch.from_arrays([pa.array([row["text"] for row in rows], pa.string())], names=["text"])
+    spent, rejected = [1e-9] * len(rules), [0] * len(rules)
+    for _, texts in blocks([sample], "text"):
+        counts = text_counts(texts)
+        for i, rule in enumerate(rules):
+            began = time.perf_counter()
+            rejected[i] += int(rule.rejects(texts, counts).sum())
+            spent[i] += time.perf_counter() - began
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -rejected[i] / spent[i]))
+
+
+def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500) -> DataFrame:
     """Add the counts of :data:`COUNTS`, ``base_failed`` and ``kept``.
 
     ``docs`` needs a ``text`` column; all others pass through (columns named
