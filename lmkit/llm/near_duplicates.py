@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lmkit.llm.components import component_labels
@@ -23,6 +23,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+#: Size of the bit map that shows where the shingles of a set fall.
+MARK_LONGS = 8
+
+
 def shingle_sets(texts, size: int) -> list[np.ndarray]:
     """Per text, the sorted distinct hashes of its ``size``-word shingles (A-Z
     in lower case). Fewer words form one shingle; no words, an empty set."""
@@ -82,7 +86,12 @@ def _sets(size: int):
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
             shingles = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([rows.column(0), shingles], names=["doc_id", "shingles"])
+            marks = np.zeros((len(sets), 64 * MARK_LONGS), np.uint8)
+            places = values.view(np.uint64) % np.uint64(marks.shape[1])
+            marks[np.repeat(np.arange(len(sets)), np.diff(offsets)), places.astype(np.int64)] = 1
+            packed = pa.array(np.packbits(marks, axis=1).view(np.int64).ravel())
+            marks = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * MARK_LONGS), packed)
+            yield pa.RecordBatch.from_arrays([rows.column(0), shingles, marks], names=["doc_id", "shingles", "marks"])
 
     return read
 
@@ -141,25 +150,44 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
         )
     )
     members = tensored.select(F.explode(keys).alias("key"), F.col("first").alias("doc"), F.col("n_shingles").alias("n"))
-    crowded = members.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("n_docs")).where("n_docs > 1")
-    members = cut_lineage(members.join(crowded.drop("n_docs"), "key"))
+    crowded = members.groupBy("key").agg(F.count("*").alias("n_docs")).where("n_docs > 1").select("key")
+    members = cut_lineage(members.join(crowded, "key"))
 
     near = docs.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = cut_lineage(near.mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"))
-    stars = members.where("hub != doc").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
-    links = cut_lineage(_confirm(stars, sets, percent))
+    sets = cut_lineage(near.mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>, marks array<long>"))
+    own = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc")).where("n = 1")
+        .groupBy("doc").agg(F.count("*").alias("own"))
+    )
+    # A document shares at most what it does not have for itself alone.
+    members = cut_lineage(members.join(own, "doc", "left").select("key", "doc", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")))
 
-    # Whoever is not yet with the others under its key is compared with each of them.
+    def possible(a: str, b: str) -> Column:
+        return F.expr(f"100 * least({a}.common, {b}.common) >= {percent} * ({a}.n + {b}.n - least({a}.common, {b}.common))")
+
+    # The document with the least of its own is nearest to what those under one key share.
+    order = F.struct((F.col("n") - F.col("common")).alias("own"), "doc")
+    hubs = members.groupBy("key").agg(F.min_by(F.struct("doc", "n", "common"), order).alias("hub"))
+    a, b = hubs.select("key", "hub.*").alias("x"), members.alias("y")
+    stars = a.join(b, "key").where(possible("x", "y") & F.expr("x.doc != y.doc"))
+    pair = [F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")]
+    links = cut_lineage(_confirm(stars.select(*pair).distinct(), sets, percent))
+
+    # Whoever is not yet with the others under its key is compared with each that it can be like.
     labels = component_labels(links)
     placed = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
     split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    apart = cut_lineage(placed.join(split, "key").where("doc != hub").select("key", "doc", "n", "group"))
+    # Who has too much of its own is like no other.
+    apart = placed.join(split, "key").where(100 * F.col("common") >= percent * F.col("n"))
+    names = [f"mark_{i}" for i in range(MARK_LONGS)]
+    marks = sets.select(F.col("doc_id").alias("doc"), *[F.col("marks")[i].alias(name) for i, name in enumerate(names)])
+    apart = cut_lineage(apart.join(marks, "doc").select("key", "doc", "n", "common", "group", *names))
+    # Each mark that y lacks stands for at least one shingle of x that y lacks.
+    lacking = " + ".join(f"bit_count(x.{name} & ~y.{name})" for name in names)
+    alike = F.expr(f"{100 + percent} * ({lacking}) <= 100 * x.n - {percent} * y.n")
     a, b = apart.alias("x"), apart.alias("y")
-    rest = (
-        a.join(b, F.expr(f"x.key = y.key and x.group < y.group and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
-        .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-        .distinct()
-    )
+    rest = a.join(b, F.expr("x.key = y.key and x.group < y.group") & possible("x", "y") & alike).select(*pair).distinct()
     links = links.union(_confirm(rest, sets, percent)).union(equal)
     labels = component_labels(links).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "linked_to")
     return (
