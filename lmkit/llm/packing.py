@@ -9,6 +9,8 @@ stops shrinking; no task ever holds more than ``per_task`` pieces on average.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 
 import numpy as np
@@ -23,6 +25,8 @@ from lmkit.sources.warehouse import cut_lineage
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 KNOWN_WORDS = 600_000
+#: Latin letters, then punctuation: the tokenizer splits there and nowhere else.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 _encoders: dict[str, tuple] = {}
 
@@ -38,16 +42,42 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        spec = json.loads(tokenizer_json)
+        suffix = spec["model"].get("end_of_word_suffix")
+        ends = [i for token, i in spec["model"]["vocab"].items() if suffix and token.endswith(suffix)]
+        self.is_end = np.zeros(max(ends) + 1 if ends else 0, bool)
+        self.is_end[ends] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _each(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _plain(self, words: list[str]) -> list[bytes]:
+        """Words of letters only, many in one call: each ends with its only word-end token."""
+        out = []
+        for at in range(0, len(words), 1000):
+            ids = np.array(self.tokenizer.encode(" ".join(words[at : at + 1000]), add_special_tokens=False).ids, "<u4")
+            cuts = (4 * (np.flatnonzero(self.is_end[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
+        return out
+
+    def _learn(self, new: list[bytes]) -> None:
+        split = {word: PLAIN_WORD.fullmatch(word.decode()) if len(self.is_end) else None for word in new}
+        stems = sorted({match[1].lower() for match in split.values() if match})
+        marks = sorted({match[2] for match in split.values() if match and match[2]})
+        parts = dict(zip(stems, self._plain(stems))) | dict(zip(marks, self._each(marks))) | {"": b""}
+        others = [word for word, match in split.items() if not match]
+        self.known.update(zip(others, self._each([word.decode() for word in others])))
+        self.known.update((word, parts[match[1].lower()] + parts[match[2]]) for word, match in split.items() if match)
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [text.split() for text in texts]
         new = list(set().union(*words) - self.known.keys())
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = list(set().union(*words))
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
