@@ -19,4 +19,4 @@ def resolve_path(file_col, root: str = DATASET_ROOT) -> Column:
 def strip_file_scheme(path_col) -> Column:
     """``file:/data/x.pgm`` to ``/data/x.pgm``: drops one leading 'file:'."""
     c = F.col(path_col) if isinstance(path_col, str) else path_col
-    return F.when(c.startswith("file:"), F.substring(c, 6, 1 << 30)).otherwise(c)
+    return F.when(c.startswith("file:"), F.substr(c, F.lit(6))).otherwise(c)

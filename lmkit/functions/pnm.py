@@ -3,9 +3,8 @@
 An image is readable when its content starts with 'P5' or 'P6', then white
 space, the width, white space, the height, white space, '255' and exactly one
 white-space byte, followed by at least ``width * height * channels`` bytes.
-Extra bytes are ignored. The header is parsed on the JVM side from the first
-bytes of the content, so readability checks never leave whole-stage codegen;
-only pixel arithmetic needs NumPy.
+Extra bytes are ignored. A header may be of any length: it is matched once at
+the start of the whole content, and its fields are read from that match.
 """
 
 from __future__ import annotations
@@ -14,8 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WS = "[ \\t\\n\\r\\f\\x0B]"
-HEADER_PATTERN = "^(P[56])" + _WS + "+([0-9]{1,9})" + _WS + "+([0-9]{1,9})" + _WS + "+255" + _WS
-HEADER_PROBE_BYTES = 256
+HEADER_PATTERN = "^(P[56])" + _WS + "+([0-9]+)" + _WS + "+([0-9]+)" + _WS + "+255" + _WS
 
 
 def pnm_header(content) -> Column:
@@ -25,13 +23,13 @@ def pnm_header(content) -> Column:
     the content is not a readable image; ``readable`` is never null.
     """
     c = F.col(content) if isinstance(content, str) else content
-    head = F.decode(F.substring(c, 1, HEADER_PROBE_BYTES), "ISO-8859-1")
+    head = F.regexp_extract(F.decode(c, "ISO-8859-1"), HEADER_PATTERN, 0)
     fmt = F.regexp_extract(head, HEADER_PATTERN, 1)
     width = F.regexp_extract(head, HEADER_PATTERN, 2).try_cast("bigint")
     height = F.regexp_extract(head, HEADER_PATTERN, 3).try_cast("bigint")
     channels = F.when(fmt == "P5", F.lit(1)).when(fmt == "P6", F.lit(3))
-    offset = F.length(F.regexp_extract(head, HEADER_PATTERN, 0))
-    needed = width * height * channels
+    offset = F.length(head)
+    needed = width.cast("double") * height.cast("double") * channels
     readable = F.coalesce(
         (fmt != "")
         & (width > 0)

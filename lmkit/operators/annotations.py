@@ -22,6 +22,10 @@ IMAGE_TAG_PATTERN = "<image\\b[^>]*?\\bfile\\s*="
 FILE_ATTRIBUTE_PATTERN = "<image\\b[^>]*?\\bfile\\s*=\\s*(?:'([^']*)'|\"([^\"]*)\")"
 
 
+#: A decimal number; casts alone also take type suffixes and hexadecimal notation.
+DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _strip(c: Column) -> Column:
     """Trim surrounding white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(c, "^\\s+|\\s+$", "")
@@ -36,7 +40,7 @@ def read_int(c: Column) -> Column:
 def read_finite_double(c: Column) -> Column:
     """Text as a double, surrounding white space ignored; null when it is
     not a finite number."""
-    v = c.try_cast("double")
+    v = F.when(_strip(c).rlike(DECIMAL), c.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 

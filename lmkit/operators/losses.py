@@ -25,14 +25,19 @@ def is_bad_loss(loss: Column) -> Column:
     return loss.isNull() | F.isnan(loss) | (F.abs(loss) == F.lit(INF))
 
 
-def clean_training_log(steps: DataFrame) -> DataFrame:
+def distinct_steps(steps: DataFrame) -> DataFrame:
     """One row per ``log_id`` (repeated writes are identical copies), phase
-    trimmed and lower-cased, ``bad_loss`` flagged, and ``late_s``: seconds by
+    trimmed and lower-cased, ``bad_loss`` flagged."""
+    return steps.dropDuplicates(["log_id"]).withColumns(
+        {"phase": F.lower(F.regexp_replace(F.col("phase"), "^\\s+|\\s+$", "")), "bad_loss": is_bad_loss(F.col("loss"))}
+    )
+
+
+def clean_training_log(steps: DataFrame) -> DataFrame:
+    """:func:`distinct_steps` and ``late_s``: seconds by
     which ``logged_at`` exceeds the earliest ``logged_at`` of any later step
     of the same run, epoch and phase (0 when it does not)."""
-    distinct = steps.dropDuplicates(["log_id"]).withColumn(
-        "phase", F.lower(F.regexp_replace(F.col("phase"), "^\\s+|\\s+$", ""))
-    )
+    distinct = distinct_steps(steps)
     # Steps are unique within run, epoch and phase; log_id breaks any tie.
     with_next = later_minimum(distinct, ["run_id", "epoch", "phase"], ["step", "log_id"], "logged_at", "_next_logged")
     late = F.greatest(
@@ -45,7 +50,7 @@ def clean_training_log(steps: DataFrame) -> DataFrame:
         "phase",
         "step",
         "loss",
-        is_bad_loss(F.col("loss")).alias("bad_loss"),
+        "bad_loss",
         "logged_at",
         late.alias("late_s"),
     )

@@ -160,8 +160,9 @@ def substitute_forward(
     a small per-partition table carries the fill across partition edges."""
     tagged = ordered_partitions(df, group_cols, [order_col])
     candidate = F.when(F.col(ok_col), F.col(order_col))
-    ahead = Window.partitionBy("_pid", *group_cols).orderBy("_local").rowsBetween(0, Window.unboundedFollowing)
-    local = tagged.withColumn("_next_local", F.first(candidate, ignorenulls=True).over(ahead))
+    # Backwards, so that the frame grows by one row at a time.
+    ahead = Window.partitionBy("_pid", *group_cols).orderBy(F.desc("_local")).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_next_local", F.last(candidate, ignorenulls=True).over(ahead))
     firsts = tagged.filter(F.col(ok_col)).groupBy("_pid", *group_cols).agg(
         F.min_by(F.col(order_col), F.col("_local")).alias("_first_ok")
     )
@@ -233,7 +234,8 @@ def later_minimum(
     in its group (total order ``order_cols``); null for the last row. Range
     partitioned, with a small table carrying minima across partitions."""
     tagged = ordered_partitions(df, group_cols, order_cols)
-    after = Window.partitionBy("_pid", *group_cols).orderBy("_local").rowsBetween(1, Window.unboundedFollowing)
+    # Backwards, so that the frame grows by one row at a time.
+    after = Window.partitionBy("_pid", *group_cols).orderBy(F.desc("_local")).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_lm", F.min(value).over(after))
     mins = tagged.groupBy("_pid", *group_cols).agg(F.min(value).alias("_pm"))
     later = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)

@@ -51,9 +51,12 @@ def load_weights(checkpoints: DataFrame, checkpoint_id: int) -> np.ndarray:
 
 
 def _design(features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Rows with 16 non-null features as an n x 17 matrix, and their mask."""
+    """Rows with 16 finite features as an n x 17 matrix, and their mask. A box
+    under 4 pixels wide or high has empty grid cells, whose mean is NaN; such
+    rows are left out of predictions and errors."""
     ok = np.array(
-        [f is not None and len(f) == N_FEATURES and not any(v is None for v in f) for f in features], dtype=bool
+        [f is not None and len(f) == N_FEATURES and bool(np.isfinite(np.asarray(f, dtype=np.float64)).all()) for f in features],
+        dtype=bool,
     )
     x = np.ones((int(ok.sum()), N_INPUTS), dtype=np.float64)
     if ok.any():

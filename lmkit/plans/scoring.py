@@ -170,8 +170,9 @@ def write_records(records: DataFrame, path: str, fmt: str = "json") -> DataFrame
         writer.parquet(path)
         return spark.read.parquet(path)
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
-        return spark.read.schema(records.schema).option("header", "true").csv(path)
+        exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer.options(**exact).csv(path)
+        return spark.read.schema(records.schema).options(**exact, multiLine=True).csv(path)
     raise ValueError(f"unknown format {fmt!r}; use json, parquet or csv")
 
 

@@ -164,8 +164,13 @@ def clean_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return losses.clean_training_log(load(spark, tables_dir, "training_steps"))
 
 
+def step_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The de-duplicated log without lateness, which needs an ordered pass."""
+    return losses.distinct_steps(load(spark, tables_dir, "training_steps"))
+
+
 def epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return losses.epoch_losses(clean_log(spark, tables_dir))
+    return losses.epoch_losses(step_log(spark, tables_dir))
 
 
 def best_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +194,7 @@ def epoch_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative mean step loss within each run, epoch and phase."""
-    return losses.running_loss(clean_log(spark, tables_dir))
+    return losses.running_loss(step_log(spark, tables_dir))
 
 
 def improving_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +209,7 @@ def best_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per training run."""
-    clean = clean_log(spark, tables_dir)
+    clean = step_log(spark, tables_dir)
     best = losses.best_epoch(losses.epoch_losses(clean))
     return losses.run_summary(load(spark, tables_dir, "runs"), best, clean)
 

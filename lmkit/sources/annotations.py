@@ -29,11 +29,21 @@ XML_OPTIONS = {
 }
 
 
+def is_one_image(xml: Column) -> Column:
+    """Whether one ``<image>`` element, after an optional XML declaration,
+    spans the text. The parser itself stops at the first closing tag."""
+    text = F.regexp_replace(xml, "^\\s*(<\\?xml[^>]*\\?>)?\\s*|\\s+$", "")
+    closed = F.instr(text, "</image>") == F.length(text) - len("</image>") + 1
+    return text.rlike("^<image[\\s/>]") & (closed | text.rlike("^<image[^<]*/>$"))
+
+
 def parse_image_element(xml_col) -> Column:
     """Parse a string column holding one ``<image>`` element. Text that is
-    not well-formed XML yields a struct whose ``_corrupt_record`` is set."""
+    not well-formed XML, or more or other than one such element, yields a
+    struct whose ``_corrupt_record`` is set."""
     c = F.col(xml_col) if isinstance(xml_col, str) else xml_col
-    return F.from_xml(c, IMAGE_ELEMENT_SCHEMA, XML_OPTIONS)
+    parsed = F.from_xml(c, IMAGE_ELEMENT_SCHEMA, XML_OPTIONS)
+    return F.when(is_one_image(c), parsed).otherwise(parsed.withField(CORRUPT_COLUMN, c))
 
 
 def read_annotation_files(spark: SparkSession, path: str, row_tag: str = "image") -> DataFrame:

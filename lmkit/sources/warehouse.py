@@ -153,32 +153,32 @@ def upsert(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> Data
 
 
 def input_signature(spark: SparkSession, tables_dir: str, names, extra: str = "") -> str:
-    """Digest of the input tables' file lists. Data-lake files are immutable
-    (new data arrives as new files), so equal lists mean equal inputs."""
+    """Digest of the input tables' files by path, size and modification time,
+    so a file rewritten in place counts as a new input. Summed up by Spark."""
     from lmkit.sources.tables import load
 
-    files = []
+    parts = [extra]
     for name in names:
-        files.extend(sorted(load(spark, tables_dir, name).inputFiles()))
-    return hashlib.sha1(("\n".join(files) + "|" + extra).encode("utf-8")).hexdigest()
+        files = load(spark, tables_dir, name).select(
+            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+        )
+        summed = files.distinct().agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+        parts.append(f"{name}:{summed[0]}:{summed[1]}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()
 
 
 def reuse_or_build(spark: SparkSession, tables_dir: str, name: str, inputs, build, extra: str = "") -> DataFrame:
-    """The warehouse table ``name`` when it was built from the same input
-    files (and ``extra`` parameters); otherwise ``build()`` is written there
-    with its signature and returned as a scan of what was written."""
-    signature = input_signature(spark, tables_dir, inputs, extra)
-    path = table_location(spark, tables_dir, name)
-    meta = read_table(spark, path + "_meta")
-    if meta is not None and meta.filter(F.col("signature") == signature).take(1):
+    """The warehouse table ``name`` as built from the present input files (and
+    ``extra`` parameters); built now if it is not there. Each state of the
+    inputs has its own folder, so results read earlier stay readable."""
+    path = table_location(spark, tables_dir, f"{name}/{input_signature(spark, tables_dir, inputs, extra)}")
+    # The mark is written last: a job lost on the way leaves a table that is rebuilt.
+    if read_table(spark, path + "-complete") is not None:
         stored = read_table(spark, path)
         if stored is not None:
             return stored
-    # Invalidate first and record the signature only after the table is
-    # complete, so a job lost mid-write leaves a table that is rebuilt.
-    overwrite(spark.createDataFrame([("building",)], "signature string"), path + "_meta")
     written = overwrite(build(), path)
-    overwrite(spark.createDataFrame([(signature,)], "signature string"), path + "_meta")
+    overwrite(spark.createDataFrame([(name,)], "name string"), path + "-complete")
     return written
 
 
