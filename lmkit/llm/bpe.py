@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,31 +28,32 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 UNCOMMON = re.compile("[^\x00-\x1b\x20-\x84\x86-ɏ‐-‧€]")
 FIRST_WORD = re.compile(rb"[!-~](?= [A-Za-z])")
 LAST_WORD = re.compile(rb"(?s).*[!-~](?= [A-Za-z])")
-WINDOW, CHUNK_BITS, KNOWN_BYTES = 16, 8, 48 << 20
+WINDOW, CHUNK_BITS, KNOWN_BYTES = 16, 8, 24 << 20
+#: Text encoded at once; its ids take some twelve times that memory.
+ENCODE_BYTES = 1 << 20
 
-_coders: dict[str, Coder] = {}
+
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes of every token. The file writes each byte as a printable
+    character: itself, or the next free one from 256."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
+    special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items() if i not in special} | special
 
 
 class Coder:
-    """Encoder and decoder of one tokenizer, with the chunks seen so far."""
+    """Encoder of one tokenizer, with the chunks seen so far."""
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.tokenizer_json = tokenizer_json
         spec = json.loads(tokenizer_json)
         self.special = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
         self.split = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if self.special else None
-        # The file writes each byte as a printable character: itself, or the next free one from 256.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        rest = [b for b in range(256) if b not in shown]
-        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
-        ranks = {
-            bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token.encode() not in self.special
-        }
+        ranks = {data: i for i, data in token_bytes(spec).items() if data not in self.special}
         self.fast = tiktoken.Encoding(
             "bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={k.decode(): v for k, v in self.special.items()}
         )
@@ -59,6 +61,16 @@ class Coder:
         self.joints: dict[bytes, list[int]] = {}
         self.kept_bytes = 0
 
+    @cached_property
+    def library(self):
+        """The tokenizer's own library, loaded when the first text needs it."""
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self.tokenizer_json)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def whole(self, text: bytes) -> list[int]:
         """Encode without reuse; ``text`` holds no special token."""
         string = text.decode()
@@ -111,10 +123,9 @@ class Coder:
         return encoded
 
 
+@lru_cache(maxsize=2)
 def coder(tokenizer_json: str) -> Coder:
-    if tokenizer_json not in _coders:
-        _coders[tokenizer_json] = Coder(tokenizer_json)
-    return _coders[tokenizer_json]
+    return Coder(tokenizer_json)
 
 
 def _with_file(frame: DataFrame, tokenizer_file: str):
@@ -136,7 +147,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     docs = docs.select(*others, "text")
 
     def encode(batches):
-        for rows, texts in blocks(batches, "text"):
+        for rows, texts in blocks(batches, "text", ENCODE_BYTES):
             ids = coder(tokenizer.value).encode(texts)
             yield pa.RecordBatch.from_arrays(rows.columns[:-1] + [pa.array(ids, pa.list_(pa.int32()))], names=[*others, "ids"])
 
@@ -151,10 +162,13 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     place = encoded.columns.index("ids")
 
     def decode(batches):
+        table = token_bytes(json.loads(tokenizer.value))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                texts = [coder(tokenizer.value).fast.decode(ids or []) for ids in rows.column(place).to_pylist()]
+                texts = [
+                    b"".join(map(table.__getitem__, ids or [])).decode("utf-8", "replace") for ids in rows.column(place).to_pylist()
+                ]
                 yield pa.RecordBatch.from_arrays(rows.columns + [pa.array(texts, pa.string())], names=rows.schema.names + ["text"])
 
     return encoded.mapInArrow(decode, StructType(encoded.schema.fields + StructType.fromDDL("text string").fields))
