@@ -9,9 +9,9 @@ stops shrinking; no task ever holds more than ``per_task`` pieces on average.
 
 from __future__ import annotations
 
-import json
 import re
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,61 +24,67 @@ from lmkit.runtime import ship_package
 from lmkit.sources.warehouse import cut_lineage
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Words that a Python worker remembers in each of two sets; half as many parts of words.
 KNOWN_WORDS = 600_000
-#: Latin letters, then punctuation: the tokenizer splits there and nowhere else.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: ASCII marks without those of contractions ('s) and of special tokens (<|...|>).
+MARKS = r"!\"#$%&()*+,\-./:;=?@\[\\\]^_`{}~"
+#: The parts into which the tokenizer splits a word of such characters.
+PART = re.compile(f"[{LETTERS}]+|[0-9]|[{MARKS}]+")
 
-_encoders: dict[str, tuple] = {}
+_encoders: dict[str, WordEncoder] = {}
+
+
+class Remembered(dict):
+    """Results of ``make`` by key, made when first asked for. When there are
+    ``most``, they become the older ones, and the older ones until then go."""
+
+    def __init__(self, make: Callable, most: int):
+        self.make, self.most, self.older = make, most, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.make(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
 
 
 class WordEncoder:
-    """Token ids (little-endian, 32 bits) of a text by a tokenizer that drops
-    white space, so every word between white space is encoded by itself.
+    """Token ids (little-endian, 32 bits) of a text by a tokenizer that lower-cases,
+    drops white space and splits words into letters, single digits and marks.
     Words are remembered while a Python worker lives, up to a bound."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        spec = json.loads(tokenizer_json)
-        suffix = spec["model"].get("end_of_word_suffix")
-        ends = [i for token, i in spec["model"]["vocab"].items() if suffix and token.endswith(suffix)]
-        self.is_end = np.zeros(max(ends) + 1 if ends else 0, bool)
-        self.is_end[ends] = True
-        self.known: dict[bytes, bytes] = {}
-
-    def _each(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _plain(self, words: list[str]) -> list[bytes]:
-        """Words of letters only, many in one call: each ends with its only word-end token."""
-        out = []
-        for at in range(0, len(words), 1000):
-            ids = np.array(self.tokenizer.encode(" ".join(words[at : at + 1000]), add_special_tokens=False).ids, "<u4")
-            cuts = (4 * (np.flatnonzero(self.is_end[ids]) + 1)).tolist()
-            data = ids.tobytes()
-            out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
-        return out
-
-    def _learn(self, new: list[bytes]) -> None:
-        split = {word: PLAIN_WORD.fullmatch(word.decode()) if len(self.is_end) else None for word in new}
-        stems = sorted({match[1].lower() for match in split.values() if match})
-        marks = sorted({match[2] for match in split.values() if match and match[2]})
-        parts = dict(zip(stems, self._plain(stems))) | dict(zip(marks, self._each(marks))) | {"": b""}
-        others = [word for word, match in split.items() if not match]
-        self.known.update(zip(others, self._each([word.decode() for word in others])))
-        self.known.update((word, parts[match[1].lower()] + parts[match[2]]) for word, match in split.items() if match)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(set().union(*words))
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        self.tokens = self.tokenizer.model.tokenize
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
+        self.part_ids = Remembered(self._part_ids, KNOWN_WORDS // 2).__getitem__
+        self.word_ids = Remembered(self._word_ids, KNOWN_WORDS).__getitem__
+
+    def _part_ids(self, part: str) -> bytes:
+        tokens = self.tokens(part if part.isascii() else part.translate(self.letters))
+        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+
+    def _word_ids(self, word: bytes) -> bytes:
+        text = word.decode()
+        lower = text.lower()
+        parts = PART.findall(lower)
+        if "".join(parts) == lower:
+            return b"".join(map(self.part_ids, parts))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.word_ids, text.split()))
 
 
 def word_encoder(tokenizer_json: str) -> WordEncoder:
@@ -107,8 +113,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size: in
         for rows, texts in blocks(batches, "text"):
             doc_ids = rows.column(0).to_pylist()
             pieces = []
-            for doc_id, data in zip(doc_ids, encoder.encode([texts.text(i) for i in range(len(texts))])):
-                data += end
+            for i, doc_id in enumerate(doc_ids):
+                data = encoder.encode(texts.text(i)) + end
                 for piece, at in enumerate(range(0, len(data), 4 * size)):
                     part = data[at : at + 4 * size]
                     pieces.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(names)])
