@@ -150,7 +150,7 @@ def run_shards(batches: DataFrame, state: AdamState, lr: float, shards: int) ->
         if current is not None:
             yield current.result()
 
-    ordered = batches.repartition(shards, "shard").sortWithinPartitions("shard", "position")
+    ordered = batches.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "position")
     return ordered.select("shard", "batch", "position", "features", "target").mapInPandas(train, _SHARD_SCHEMA)
 
 

@@ -246,19 +246,23 @@ def save_improving_checkpoints(spark: SparkSession, tables_dir: str, persist: bo
 
 def register_best_model(spark: SparkSession, tables_dir: str, persist: bool = True) -> DataFrame:
     """Register each unregistered run's best checkpoint as the next version
-    of its model name, appending to the ``model_registry`` table."""
-    model_versions = load(spark, tables_dir, "model_versions")
-    new = registry.register_best_model(
-        load(spark, tables_dir, "runs"),
-        load(spark, tables_dir, "checkpoints"),
-        model_versions,
-        best_epochs(spark, tables_dir),
-    )
+    of its model name, appending to the ``model_registry`` table. New versions
+    come after all that the table holds, also those of models trained here; a
+    rerun returns the versions as they were registered and adds none."""
+    columns = ["model_name", "version", "run_id", "registered_at", "stage", "source"]
+    runs, checkpoints = load(spark, tables_dir, "runs"), load(spark, tables_dir, "checkpoints")
+    model_versions = load(spark, tables_dir, "model_versions").select(*columns)
+    best = best_epochs(spark, tables_dir)
+    new = registry.register_best_model(runs, checkpoints, model_versions, best)
     if persist:
-        new = warehouse.cut_lineage(new)
         path = warehouse.table_location(spark, tables_dir, "model_registry")
-        base = model_versions.select("model_name", "version", "run_id", "registered_at", "stage", "source").distinct()
-        warehouse.append_new(base, path, ["model_name", "version"])
+        warehouse.append_new(model_versions.distinct(), path, ["model_name", "version"])
+        registered = warehouse.read_table(spark, path)
+        if registered is not None:
+            earlier = registered.where("run_id is not null").groupBy("run_id").agg(F.max("version").alias("version"))
+            before = new.drop("version").join(earlier, "run_id").select(*new.columns)
+            new = before.unionByName(registry.register_best_model(runs, checkpoints, registered, best))
+        new = warehouse.cut_lineage(new)
         rows = new.select(
             "model_name",
             "version",
@@ -267,9 +271,6 @@ def register_best_model(spark: SparkSession, tables_dir: str, persist: bool = Tr
             F.lit("None").alias("stage"),
             F.concat(F.lit("checkpoints:/"), F.col("checkpoint_id").cast("string")).alias("source"),
         )
-        registered = warehouse.read_table(spark, path)
-        if registered is not None:
-            rows = rows.join(registered.select("run_id").filter(F.col("run_id").isNotNull()), "run_id", "left_anti")
         warehouse.append_new(rows, path, ["model_name", "version"])
     return new
 

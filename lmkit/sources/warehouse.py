@@ -127,8 +127,9 @@ def upsert(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> Data
     """Merge ``df`` into the table at ``path`` by ``keys``: new keys are
     inserted, existing keys replaced. The table is partitioned into hash
     buckets of the key and only buckets that receive rows are rewritten
-    (dynamic partition overwrite). Rerunning with the same input leaves the
-    table's rows unchanged. Returns a scan of the whole table."""
+    (dynamic partition overwrite), each by as many tasks as the session's
+    shuffle partitions allow. Rerunning with the same input leaves the table's
+    rows unchanged. Returns a scan of the whole table."""
     spark = df.sparkSession
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = df.withColumn(BUCKET_COLUMN, bucket)
@@ -142,8 +143,10 @@ def upsert(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> Data
             .join(incoming.select(*keys), keys, "left_anti")
         )
         merged = cut_lineage(kept.unionByName(incoming.select(*kept.columns)))
+    per_bucket = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    part = F.pmod(F.xxhash64(*keys, F.lit("part")), F.lit(per_bucket))
     (
-        merged.repartition(BUCKET_COLUMN)
+        merged.repartition(BUCKET_COLUMN, part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
