@@ -103,8 +103,12 @@ def max_abs_error(pred: Column, target: Column) -> Column:
 
 def pair_predictions(predictions: DataFrame, targets: DataFrame) -> DataFrame:
     """Align predictions and targets by ``sample_id`` (inner match)."""
-    joined = predictions.select("sample_id", "prediction").join(targets.select("sample_id", "target"), "sample_id")
-    return joined.select(
+    return prediction_errors(predictions.select("sample_id", "prediction").join(targets.select("sample_id", "target"), "sample_id"))
+
+
+def prediction_errors(pairs: DataFrame) -> DataFrame:
+    """Squared and largest absolute error of rows with ``prediction`` and ``target``."""
+    return pairs.select(
         "sample_id",
         "prediction",
         "target",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lmkit.functions import geometry as geo
 from lmkit.operators import sampling, scoring
-from lmkit.plans.frames import centred_targets
 from lmkit.plans.images import attached, features, shuffle_batches
 from lmkit.plans.training_logs import resolved_models
 from lmkit.sources import warehouse
@@ -67,8 +66,9 @@ def predict_samples(spark: SparkSession, tables_dir: str, checkpoint_id: int | N
 
 
 def paired(spark: SparkSession, tables_dir: str, checkpoint_id: int | None = None) -> DataFrame:
-    s = scored(spark, tables_dir, checkpoint_id).filter(F.col("prediction").isNotNull())
-    return scoring.pair_predictions(s, centred_targets(spark, tables_dir))
+    # The stored features hold each sample's target, so nothing is joined.
+    s = scored(spark, tables_dir, checkpoint_id, keep=("sample_id", "target"))
+    return scoring.prediction_errors(s.filter(F.col("prediction").isNotNull()))
 
 
 def pair_predictions(spark: SparkSession, tables_dir: str, checkpoint_id: int | None = None) -> DataFrame:
@@ -97,9 +97,9 @@ def batch_mse(spark: SparkSession, tables_dir: str, checkpoint_id: int | None =
 
 def worst_predicted_samples(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` samples predicted worst (largest squared error)."""
-    p = paired(spark, tables_dir).join(features(spark, tables_dir).select("sample_id", "image_path"), "sample_id")
     order = [F.col("sq_error").desc(), F.col("sample_id").asc()]
-    top = p.select("sample_id", "image_path", "sq_error").orderBy(*order).limit(k)
+    top = paired(spark, tables_dir).select("sample_id", "sq_error").orderBy(*order).limit(k)
+    top = top.join(features(spark, tables_dir).select("sample_id", "image_path"), "sample_id")
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "sample_id",
