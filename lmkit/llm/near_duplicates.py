@@ -23,10 +23,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-#: Size of the bit map that shows where the shingles of a set fall.
-MARK_LONGS = 8
-
-
 def shingle_sets(texts, size: int) -> list[np.ndarray]:
     """Per text, the sorted distinct hashes of its ``size``-word shingles (A-Z
     in lower case). Fewer words form one shingle; no words, an empty set."""
@@ -79,18 +75,18 @@ def _signatures(collections: int, size: int):
     return sign
 
 
-def _sets(size: int):
+def _sets(size: int, mark_longs: int):
     def read(batches):
         for rows, texts in blocks(batches, "text"):
             sets = shingle_sets(texts, size)
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
             shingles = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            marks = np.zeros((len(sets), 64 * MARK_LONGS), np.uint8)
+            marks = np.zeros((len(sets), 64 * mark_longs), np.uint8)
             places = values.view(np.uint64) % np.uint64(marks.shape[1])
             marks[np.repeat(np.arange(len(sets)), np.diff(offsets)), places.astype(np.int64)] = 1
             packed = pa.array(np.packbits(marks, axis=1).view(np.int64).ravel())
-            marks = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * MARK_LONGS), packed)
+            marks = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * mark_longs), packed)
             yield pa.RecordBatch.from_arrays([rows.column(0), shingles, marks], names=["doc_id", "shingles", "marks"])
 
     return read
@@ -107,7 +103,9 @@ def _confirm(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5, collections: int = 10) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, percent: int = 85, shingle_words: int = 5, collections: int = 10, mark_longs: int = 8
+) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if ``100 * intersection >= percent * union`` of their
@@ -116,7 +114,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
     missed by all tables with a probability of 0.00007, more similar ones far
     less often. Texts without words (null, empty, blank) are linked with
     nothing. Rows that repeat a doc_id count as one document with the links of
-    each. A null doc_id stays alone: null component, kept.
+    each. A null doc_id stays alone: null component, kept. ``mark_longs`` is the
+    size of the bit maps that show where the shingles of a set fall; larger ones
+    rule out more pairs before their sets are compared, with the same result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
     members = cut_lineage(members.join(crowded, "key"))
 
     near = docs.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = cut_lineage(near.mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>, marks array<long>"))
+    sets = cut_lineage(near.mapInArrow(_sets(shingle_words, mark_longs), "doc_id long, shingles array<long>, marks array<long>"))
     own = (
         sets.select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc")).where("n = 1")
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
     split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
     # Who has too much of its own is like no other.
     apart = placed.join(split, "key").where(100 * F.col("common") >= percent * F.col("n"))
-    names = [f"mark_{i}" for i in range(MARK_LONGS)]
+    names = [f"mark_{i}" for i in range(mark_longs)]
     marks = sets.select(F.col("doc_id").alias("doc"), *[F.col("marks")[i].alias(name) for i, name in enumerate(names)])
     apart = cut_lineage(apart.join(marks, "doc").select("key", "doc", "n", "common", "group", *names))
     # Each mark that y lacks stands for at least one shingle of x that y lacks.
