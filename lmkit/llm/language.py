@@ -126,6 +126,60 @@ def train(labelled: DataFrame, rows_per_language: int = 800) -> dict:
     return {"languages": languages, "machines": {pairs[row["pair"]]: np.array(row["weights"]) for row in fitted}}
 
 
+def without_numbers(texts: Texts) -> Texts:
+    """The texts without words that hold a digit (numbers, addresses, keys): they are of no language."""
+    starts, ends, owner = texts.words()
+    digits = np.concatenate([[0], np.cumsum((texts.data >= ord("0")) & (texts.data <= ord("9")))])
+    odd = digits[ends] > digits[starts]
+    n = len(texts.data) + 1
+    last = np.minimum(ends + 1, texts.offsets[owner + 1])
+    keep = np.cumsum(np.bincount(starts[odd], minlength=n) - np.bincount(last[odd], minlength=n))[:-1] == 0
+    return Texts(texts.data[keep], np.concatenate([[0], np.cumsum(texts.count(keep))]))
+
+
+def learn_usual_texts(labelled: DataFrame, model: dict, rows_per_language: int = 800) -> dict:
+    """``model`` (of :func:`train`), able to tell texts unlike every language of ``labelled``.
+
+    Per language, two thirds of a sample give the log frequencies of its
+    trigrams; the typical mean of these over a text is measured on the other
+    third. The least that still counts as the language is halfway from there
+    to a text of evenly drawn trigrams. A language with a single text has no
+    such limit: all that is told as that language stays.
+    """
+    ship_package(labelled.sparkSession)
+    labelled = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+
+    def vectors(batches):
+        for rows, texts in blocks(batches, "text"):
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in features(without_numbers(texts))], pa.binary())], names=["lang", "x"])
+
+    def measure(group: pa.Table) -> pa.Table:
+        # Copies of a text must not stand on both sides.
+        distinct = sorted(set(group["x"].to_pylist()))
+        shares = np.square(np.frombuffer(b"".join(distinct), np.float32).reshape(-1, FEATURES))
+        held_out = np.arange(len(shares)) % 3 == 1
+        usual = np.log(0.99 * shares[~held_out].mean(0) + 0.01 / FEATURES)
+        least = (np.median(shares[held_out] @ usual) + usual.mean()) / 2 if held_out.any() else np.inf
+        return pa.table({"lang": group["lang"][:1], "usual": [usual.tolist()], "least": [float(least)]})
+
+    chosen = labelled.sampleBy("lang", {language: min(1.0, rows_per_language / n) for language, n in sizes.items()}, seed=2)
+    measured = (
+        chosen.mapInArrow(vectors, "lang string, x binary")
+        .groupBy("lang")
+        .applyInArrow(measure, "lang string, usual array<double>, least double")
+        .collect()
+    )
+    return model | {"usual": {row["lang"]: (np.array(row["usual"], np.float32), row["least"]) for row in measured}}
+
+
+def _unlike_all(texts: Texts, names: np.ndarray, usual: dict) -> np.ndarray:
+    shares, like = np.square(features(without_numbers(texts))), np.zeros(len(texts), bool)
+    for language, (frequencies, least) in usual.items():
+        like |= (names == language) if np.isinf(least) else shares @ frequencies >= least
+    return ~like
+
+
 def _choose(kind: str, names: list[str], scores: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the name that wins most of its pairs (then by margin) and the
     probability of its closest win."""
@@ -156,14 +210,18 @@ def predict(texts: Texts, model: dict) -> tuple[np.ndarray, np.ndarray]:
         here = (family == i) & np.array(letters)
         names[here] = np.array(members, object)[best[here]]
         score[here] = (family_score * own)[here]
+    if model.get("usual"):
+        unlike = _unlike_all(texts, names, model["usual"])
+        names[unlike], score[unlike] = "und", 0
     return names, score
 
 
 def identify_language(docs: DataFrame, model: dict) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs`` by its ``text`` alone.
 
-    ``und`` with score 0 stands for a null text, a text without a letter, or a
-    model without languages. Other columns pass through, repeated rows too.
+    ``und`` with score 0 stands for a null text, a text without a letter, a
+    model without languages, or, if the model has learned usual texts, a text
+    unlike all of them. Other columns pass through, repeated rows too.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
