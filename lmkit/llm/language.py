@@ -34,7 +34,14 @@ FAMILIES = {
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages.split()}
 FEATURES = 4096
-_LETTER = re.compile(r"[^\W\d_]")
+#: Texts turned into dense vectors at once; each takes some 64 KB on the way.
+ROWS_AT_ONCE = 256
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a character is a letter. Signs that only stand for numbers, as \u00bd and \u2460, are none."""
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
 
 
 def features(texts: Texts) -> np.ndarray:
@@ -97,7 +104,7 @@ def train(labelled: DataFrame, rows_per_language: int = 800) -> dict:
     }
 
     def rows_for(batches):
-        for rows, texts in blocks(batches, "text"):
+        for rows, texts in blocks(batches, "text", most_rows=ROWS_AT_ONCE):
             vectors = features(texts)
             out = [
                 (number, positive, vectors[i].tobytes())
@@ -151,7 +158,7 @@ def learn_usual_texts(labelled: DataFrame, model: dict, rows_per_language: int =
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
 
     def vectors(batches):
-        for rows, texts in blocks(batches, "text"):
+        for rows, texts in blocks(batches, "text", most_rows=ROWS_AT_ONCE):
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in features(without_numbers(texts))], pa.binary())], names=["lang", "x"])
 
     def measure(group: pa.Table) -> pa.Table:
@@ -197,7 +204,7 @@ def _choose(kind: str, names: list[str], scores: dict, n: int) -> tuple[np.ndarr
 def predict(texts: Texts, model: dict) -> tuple[np.ndarray, np.ndarray]:
     languages = model["languages"]
     names, score = np.full(len(texts), "und", object), np.zeros(len(texts))
-    letters = [bool(_LETTER.search(texts.text(i).decode("utf-8", "replace"))) for i in range(len(texts))]
+    letters = [has_letter(texts.text(i).decode("utf-8", "replace")) for i in range(len(texts))]
     if not languages or not any(letters):
         return names, score
     x = features(texts)
@@ -228,7 +235,7 @@ def identify_language(docs: DataFrame, model: dict) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches):
-        for rows, texts in blocks(batches, "text"):
+        for rows, texts in blocks(batches, "text", most_rows=ROWS_AT_ONCE):
             names, score = predict(texts, model.value)
             yield pa.RecordBatch.from_arrays(
                 rows.columns + [pa.array(names, pa.string()), pa.array(score)], names=rows.schema.names + ["lang_pred", "score"]

@@ -25,7 +25,7 @@ from lmkit.sources.warehouse import cut_lineage
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words that a Python worker remembers in each of two sets; half as many parts of words.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: ASCII marks without those of contractions ('s) and of special tokens (<|...|>).
 MARKS = r"!\"#$%&()*+,\-./:;=?@\[\\\]^_`{}~"

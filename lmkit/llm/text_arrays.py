@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
-BLOCK_BYTES = 4 << 20
+#: Text handled at once; counting and hashing it takes some sixty times that memory.
+BLOCK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -128,9 +129,9 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def blocks(batches, column: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def blocks(batches, column: str, size: int = BLOCK_BYTES, most_rows: int | None = None) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut Arrow batches into runs of rows with about ``size`` bytes of text
-    (a longer text is a run of its own), which bounds memory."""
+    (a longer text is a run of its own) and at most ``most_rows`` rows, which bounds memory."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -138,7 +139,7 @@ def blocks(batches, column: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.R
         start = 0
         while start < len(texts):
             end = int(np.searchsorted(texts.offsets, texts.offsets[start] + size, "right")) - 1
-            end = min(max(end, start + 1), len(texts))
+            end = min(max(end, start + 1), len(texts), start + (most_rows or len(texts)))
             low, high = texts.offsets[start], texts.offsets[end]
             yield batch.slice(start, end - start), Texts(texts.data[low:high], texts.offsets[start : end + 1] - low)
             start = end

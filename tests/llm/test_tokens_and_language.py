@@ -118,3 +118,7 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify_language(frame, unlearned).collect()} == {"und"}
     only = language.train(frame.where("lang = 'fr'"))
     assert {r["lang_pred"] for r in language.identify_language(frame.where("doc_id < 9"), only).collect()} == {"fr"}
+
+
+def test_signs_for_numbers_are_no_letters():
+    assert [language.has_letter(text) for text in ["½ ² ①", "_ 12", "x²", "é", "語"]] == [False, False, True, True, True]
