@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmkit.llm import bpe, chat, language, near_duplicates, packing, quality, repeated_bytes, repeated_words, vector_search, warc
+from lmkit.llm import (
+    bpe,
+    chat,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_bytes,
+    repeated_words,
+    spelling,
+    token_alignment,
+    vector_search,
+    warc,
+)
 from lmkit.sources.tables import load
 from lmkit.sources.warehouse import fresh_folder
 
@@ -88,6 +102,25 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licenses.scan_licenses(load(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer match in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(load(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(_hex(F.col("groups")))
+    return aligned.select("doc_id", *token_alignment.COUNTS, digest.alias("groups_sha256"))
+
+
+def word_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with their usual spelling."""
+    return spelling.group_spellings(load(spark, tables_dir, "documents"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read turns and loss text back and digest them."""
     formatted = chat.format_chats(turns)
