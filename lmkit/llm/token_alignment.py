@@ -17,7 +17,7 @@ import json
 import re
 from array import array
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from lmkit.runtime import ship_package
 from lmkit.sources.warehouse import fresh_folder, overwrite
 
 #: Chunks that a Python worker remembers.
-KNOWN_CHUNKS = 250_000
+KNOWN_CHUNKS = 400_000
 #: Vectors that one task adds up.
 FAN_IN = 8
 #: A chunk can end after such a character, if a space or line feed follows.
@@ -91,7 +91,8 @@ class Aligner:
         self.a.no_padding()
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = token_bytes(json.loads(byte_tokenizer))
+        of_id = token_bytes(json.loads(byte_tokenizer))
+        a_bytes = [of_id.get(i, b"") for i in range(max(of_id) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(map(JOINS_WORDS.search, pieces)):
             raise ValueError("the pieces must not join a word with the white space after it")
@@ -99,6 +100,10 @@ class Aligner:
             bytes.fromhex(BYTE_PIECE.fullmatch(piece)[1]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, table))) for table in (a_bytes, self.b_bytes))
+        # An id as text, inside a group and at the end of its side.
+        self.texts = [f"{i}{mark}" for i in range(len(a_bytes)) for mark in ",|"] + [f"{i}{mark}" for i in range(len(pieces)) for mark in ",;"]
+        self.text_sizes = np.array(list(map(len, self.texts)))
         self.before = len(self.b.encode("x"))
         self.forget()
 
@@ -106,71 +111,94 @@ class Aligner:
         self.codes: dict[str, int] = {}
         self.groups: list[str] = []
         self.n_a, self.n_b, self.n_groups = array("q"), array("q"), array("q")
-        #: Whether the bytes of both are those of the chunk; whether a new chunk may start after it.
+        #: Whether the bytes of B are those of the chunk; whether a new chunk may start after it.
         self.whole, self.closed = array("b"), array("b")
         self.pairs, self.first = array("q"), array("q", [0])
 
     def _learn(self, keys: list[str]) -> None:
         # In a key without white space, the space before the word is left out.
         chunks = [key if " " in key or "\n" in key else " " + key for key in keys]
-        for key, chunk, encoded in zip(keys, chunks, self.a.encode_batch(chunks, add_special_tokens=False)):
-            a, b = encoded.ids, self.b.encode("x" + chunk, num_threads=1)[self.before :]
-            data = chunk.encode()
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            whole = b"".join(a_bytes) == data == b"".join(b_bytes)
-            groups = []
-            if whole:
-                a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-                b_at = {end: i for i, end in enumerate(b_ends, 1)}
-                a_from = b_from = 0
-                for i, end in enumerate(a_ends, 1):
-                    j = b_at.get(end)
-                    if j:
-                        groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                        self.pairs.append(a[i - 1] << ID_BITS | b[j - 1])
-                        a_from, b_from = i, j
-            self.codes[key] = len(self.groups)
-            self.groups.append(";".join(groups))
-            self.n_a.append(len(a))
-            self.n_b.append(len(b))
-            self.n_groups.append(len(groups))
-            self.whole.append(whole)
-            self.closed.append(bool(WORD_END.search(chunk)))
-            self.first.append(len(self.pairs))
-
-    def _merged(self, keys: list[str]) -> list[str]:
-        """Chunks again, where some end in white space or an unusual character."""
-        merged: list[str] = []
-        open_ = False
-        for key in keys:
-            chunk = key if "\n" in key else " " + key
-            if open_:
-                merged[-1] += chunk
-            else:
-                merged.append(chunk)
-            open_ = not WORD_END.search(chunk)
-        return [chunk[1:] if chunk.count(" ") == 1 and chunk[0] == " " and "\n" not in chunk else chunk for chunk in merged]
+        a, of_a = _flat([encoded.ids for encoded in self.a.encode_batch_fast(chunks, add_special_tokens=False)])
+        b, of_b = _flat([ids[self.before :] for ids in self.b.encode(["x" + chunk for chunk in chunks], num_threads=1)])
+        whole = self._whole(chunks, b, of_b)
+        a, of_a, b, of_b = a[whole[of_a]], of_a[whole[of_a]], b[whole[of_b]], of_b[whole[of_b]]
+
+        # Both sides have the same bytes now: one ends a group where the other ends too.
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_last, b_last = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
+        a_before = np.concatenate([[0], np.flatnonzero(a_last) + 1])
+        b_before = np.concatenate([[0], np.flatnonzero(b_last) + 1])
+        in_order = np.empty(len(a) + len(b), np.int64)
+        in_order[np.arange(len(a)) + b_before[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        in_order[np.arange(len(b)) + a_before[np.cumsum(b_last) - b_last + 1]] = 2 * (len(self.a_sizes) + b) + b_last
+
+        n = len(keys)
+        n_a, n_b, n_groups = np.bincount(of_a, minlength=n), np.bincount(of_b, minlength=n), np.bincount(of_a[a_last], minlength=n)
+        written = "".join(map(self.texts.__getitem__, in_order.tolist()))
+        cuts = np.concatenate([[0], np.cumsum(self.text_sizes[in_order])])[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
+        self.codes.update(zip(keys, range(len(self.groups), len(self.groups) + n)))
+        self.groups += [written[start : max(start, end - 1)] for start, end in zip(cuts, cuts[1:])]
+        for column, values in ((self.n_a, n_a), (self.n_b, n_b), (self.n_groups, n_groups), (self.pairs, a[a_last] << ID_BITS | b[b_last])):
+            column.frombytes(values.astype(np.int64).tobytes())
+        self.first.frombytes((self.first[-1] + np.cumsum(n_groups)).astype(np.int64).tobytes())
+        self.whole.frombytes(whole.astype(np.int8).tobytes())
+        self.closed.extend([WORD_END.search(chunk) is not None for chunk in chunks])
+
+    def _whole(self, chunks: list[str], b: np.ndarray, of_b: np.ndarray) -> np.ndarray:
+        """Whether the pieces of each chunk have its bytes; those of the byte-level tokenizer always do."""
+        data = [chunk.encode() for chunk in chunks]
+        sizes = np.bincount(of_b, self.b_sizes[b], minlength=len(chunks))
+        pieces = b"".join(map(self.b_bytes.__getitem__, b.tolist()))
+        if (sizes == list(map(len, data))).all() and pieces == b"".join(data):
+            return np.ones(len(chunks), bool)
+        cuts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64).tolist()
+        return np.array([pieces[start:end] == own for start, end, own in zip(cuts, cuts[1:], data)], bool)
+
+    def _numbers(self, keys: list[str]) -> np.ndarray:
+        codes = list(map(self.codes.get, keys))
+        if None in codes:
+            self._learn(sorted(set(keys) - self.codes.keys()))
+            codes = list(map(self.codes.__getitem__, keys))
+        return np.array(codes, np.int64)
 
     def chunks(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Chunk numbers of all texts in a row, and where each text starts among them."""
         if len(self.codes) > KNOWN_CHUNKS:
             self.forget()
-        keys = []
-        for i in range(len(texts)):
-            text = texts.text(i).decode("utf-8", "replace")
-            keys.append(text.replace("\n", " \n").split(" ") if text else [])
-        for again in (False, True):
-            unknown = {key for own in keys for key in own if key not in self.codes}
-            if unknown:
-                self._learn(sorted(unknown))
-            if again:
-                break
-            closed = self.closed
-            keys = [
-                self._merged(own) if any(not closed[self.codes[key]] for key in own[:-1]) else own for own in keys
-            ]
-        offsets = np.concatenate([[0], np.cumsum([len(own) for own in keys])]).astype(np.int64)
-        return np.array([self.codes[key] for own in keys for key in own], np.int64), offsets
+        strings = [texts.text(i).decode("utf-8", "replace") for i in range(len(texts))]
+        keys = [text.replace("\n", " \n").split(" ") if text else [] for text in strings]
+        offsets = np.concatenate([[0], np.cumsum(list(map(len, keys)))]).astype(np.int64)
+        codes = self._numbers(list(chain.from_iterable(keys)))
+        # The last chunk of a text may end in any way.
+        open_ = np.array(self.closed)[codes] == 0
+        open_[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = False
+        unusual = np.flatnonzero(_per_text(open_, offsets))
+        if len(unusual):
+            parts = np.split(codes, offsets[1:-1])
+            for i in unusual:
+                parts[i] = self._numbers(_merged(keys[i]))
+            codes = np.concatenate(parts)
+            offsets = np.concatenate([[0], np.cumsum(list(map(len, parts)))]).astype(np.int64)
+        return codes, offsets
+
+
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and the number of the list that each is from."""
+    return np.fromiter(chain.from_iterable(ids), np.int64), np.repeat(np.arange(len(ids)), list(map(len, ids)))
+
+
+def _merged(keys: list[str]) -> list[str]:
+    """Chunks again, where some end in white space or an unusual character."""
+    merged: list[str] = []
+    open_ = False
+    for key in keys:
+        chunk = key if "\n" in key else " " + key
+        if open_:
+            merged[-1] += chunk
+        else:
+            merged.append(chunk)
+        open_ = not WORD_END.search(chunk)
+    return [chunk[1:] if chunk.count(" ") == 1 and chunk[0] == " " and "\n" not in chunk else chunk for chunk in merged]
 
 
 @lru_cache(maxsize=1)
