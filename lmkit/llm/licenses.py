@@ -121,14 +121,20 @@ def word_pairs(texts: Texts) -> tuple[np.ndarray, Iterator[tuple]]:
 
 
 def template_places(templates: tuple[Template, ...]) -> tuple[pa.Table, list[int]]:
-    """Where each pair of words stands in each template, and their number per template."""
+    """Where each pair of words stands in each template, the votes a diagonal of
+    it needs, and the number of pairs per template."""
     counts, parts = word_pairs(texts_of(pa.array([template.text for template in templates])))
     if min(counts, default=GRAM) < GRAM:
         raise ValueError(f"a template needs {GRAM} words")
-    schema = pa.schema([("template", pa.int32()), ("place", pa.int64()), ("hash", pa.int64()), ("gram", pa.string())])
-    places = [pa.Table.from_arrays([pa.array(owner.astype(np.int32)), *map(pa.array, rest)], schema=schema) for owner, *rest in parts]
+    pairs = counts - GRAM + 1
+    votes = np.minimum([template.votes for template in templates], pairs)
+    schema = pa.schema([("template", pa.int32()), ("votes", pa.int32()), ("place", pa.int64()), ("hash", pa.int64()), ("gram", pa.string())])
+    places = [
+        pa.Table.from_arrays([pa.array(column) for column in (owner.astype(np.int32), votes[owner].astype(np.int32), *rest)], schema=schema)
+        for owner, *rest in parts
+    ]
     # The row that every document sends with its number of words.
-    return pa.concat_tables([*places, pa.table([[-1], [0], [0], [""]], schema=schema)]), (counts - GRAM + 1).tolist()
+    return pa.concat_tables([*places, pa.table([[-1], [0], [0], [0], [""]], schema=schema)]), pairs.tolist()
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES) -> DataFrame:
@@ -165,16 +171,14 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
                 "base": [False, *(template.base for template in templates)],
                 "least": [0.0, *(template.share for template in templates)],
                 "slack": [0, *(template.slack for template in templates)],
-                "votes": [0, *(min(template.votes, n) for template, n in zip(templates, grams))],
                 "grams": [1, *grams],
             }
         )
     )
-    # Both tables come from the templates alone; Spark broadcasts them while they are small.
-    places = spark.createDataFrame(places).join(about.select("template", "votes"), "template")
     diagonals = (
         docs.mapInArrow(pairs, "doc_id long, position long, hash long, gram string")
-        .join(places, ["hash", "gram"])
+        # Made of the templates alone; Spark broadcasts this table while it is small.
+        .join(spark.createDataFrame(places), ["hash", "gram"])
         .groupBy("doc_id", "template", (F.col("position") - F.col("place")).alias("diagonal"), "votes")
         .agg(F.collect_set("place").alias("places"))
         .where(F.size("places") >= F.col("votes"))
@@ -182,7 +186,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("slack"), F.lit(True))
     spans = (
-        diagonals.join(about.drop("votes"), "template")
+        diagonals.join(about, "template")
         .withColumn("apart", apart.cast("long"))
         .withColumn("span", F.sum("apart").over(in_order))
         .groupBy("doc_id", "template", "label", "base", "least", "grams", "span")

@@ -102,55 +102,64 @@ def letter_counts(words: list[bytes]) -> np.ndarray:
 
 @dataclass
 class Node:
-    """Points of a box. ``members`` are those of a leaf, ``number`` is its place among the leaves."""
+    """A box of the space, split at ``letter`` into ``parts``, or else a leaf:
+    ``members`` are its points, ``number`` is its place among the leaves."""
 
     low: np.ndarray
     high: np.ndarray
+    letter: int = 0
+    parts: tuple[Node, ...] = ()
     members: np.ndarray | None = None
     number: int = 0
-    parts: tuple[Node, Node] | None = None
 
 
-def grow(points: np.ndarray, most: int, tight: bool) -> tuple[Node, list[Node]]:
+def grow(points: np.ndarray, most: int) -> tuple[Node, list[Node]]:
     """A K-d tree with leaves of at most ``most`` points, if these differ.
-
-    Each node is split where a count divides its points most evenly. Boxes are
-    ``tight`` around the points, or else cover the whole space.
-    """
+    Each node is split where a count divides its points most evenly."""
     leaves = []
 
     def node(members: np.ndarray, low: np.ndarray, high: np.ndarray) -> Node:
-        own = points[members]
-        made = Node(own.min(0), own.max(0)) if tight and len(own) else Node(low, high)
         if len(members) > most:
+            own = points[members]
             shares = np.stack([(own <= cut).mean(0) for cut in range(4)])
             cut, letter = np.unravel_index(np.abs(shares - 0.5).argmin(), shares.shape)
             if 0 < shares[cut, letter] < 1:
                 below, left_high, right_low = own[:, letter] <= cut, high.copy(), low.copy()
                 left_high[letter], right_low[letter] = cut, cut + 1
-                made.parts = node(members[below], low, left_high), node(members[~below], right_low, high)
-                return made
-        made.members, made.number = members, len(leaves)
-        leaves.append(made)
-        return made
+                parts = node(members[below], low, left_high), node(members[~below], right_low, high)
+                return Node(low, high, int(letter), parts)
+        leaves.append(Node(low, high, members=members, number=len(leaves)))
+        return leaves[-1]
+
+    return node(np.arange(len(points)), np.zeros(CLASSES, np.int8), np.full(CLASSES, 99, np.int8)), leaves
+
 
-    everywhere = np.zeros(CLASSES, np.int8), np.full(CLASSES, 99, np.int8)
-    return node(np.arange(len(points)), *everywhere), leaves
+def _outside(values: np.ndarray, node: Node, letter: int) -> np.ndarray:
+    return np.maximum(node.low[letter] - values, 0) + np.maximum(values - node.high[letter], 0)
 
 
 def reach(tree: Node, points: np.ndarray, radius: int):
     """Leaves with the numbers of the points within ``radius`` of their box."""
-    open_ = [(tree, np.arange(len(points)))]
+    by_letter = np.ascontiguousarray(points.T)
+    open_ = [(tree, np.arange(len(points)), np.zeros(len(points), np.int8))]
     while open_:
-        node, some = open_.pop()
-        own = points[some]
-        some = some[(np.maximum(node.low - own, 0) + np.maximum(own - node.high, 0)).sum(1, dtype=np.int16) <= radius]
-        if not len(some):
-            continue
-        if node.parts:
-            open_ += [(part, some) for part in node.parts]
-        else:
+        node, some, apart = open_.pop()
+        if not node.parts:
             yield node, some
+            continue
+        values = by_letter[node.letter][some]
+        # The parts differ from the node in one letter only.
+        others = apart - _outside(values, node, node.letter)
+        for part in node.parts:
+            now = others + _outside(values, part, node.letter)
+            near = now <= radius
+            if near.any():
+                open_.append((part, some[near], now[near]))
+
+
+def signatures(counts: np.ndarray) -> np.ndarray:
+    """Counts up to two in 64 bits. Two signatures differ in at most as many bits as the counts differ."""
+    return np.packbits(np.hstack([counts > 0, counts > 1]), axis=1).view(np.uint64)[:, 0]
 
 
 def _matrix(words: list[bytes]) -> np.ndarray:
@@ -172,11 +181,11 @@ def near_pairs(words: list[bytes], queries: list[bytes], radius: int) -> tuple[n
     if words and queries:
         points, asked = letter_counts(words), letter_counts(queries)
         letters, asked_letters = _matrix(words), _matrix(queries)
-        for leaf, some in reach(grow(points, LEAF_WORDS, tight=True)[0], asked, radius):
-            for at in range(0, len(some), 2000):
-                part = some[at : at + 2000]
-                apart = np.abs(asked[part][:, None] - points[leaf.members][None]).sum(2, dtype=np.int16)
-                i, j = np.nonzero(apart <= radius)
+        signs, asked_signs = signatures(points), signatures(asked)
+        for leaf, some in reach(grow(points, LEAF_WORDS)[0], asked, radius):
+            for at in range(0, len(some), 20_000):
+                part = some[at : at + 20_000]
+                i, j = np.nonzero(np.bitwise_count(asked_signs[part][:, None] ^ signs[leaf.members]) <= radius)
                 i, j = part[i], leaf.members[j]
                 near = one_edit_apart(asked_letters[i], letters[j])
                 found.append((i[near], j[near]))
@@ -228,7 +237,7 @@ def _upper_trees(words: DataFrame) -> dict[int, tuple[int, Node]]:
     trees, cells = {}, 0
     for length in sorted(sizes):
         most = max(1, math.ceil(len(sample[length]) * CELL_WORDS / sizes[length]))
-        tree, leaves = grow(letter_counts(sample[length]), most, tight=False)
+        tree, leaves = grow(letter_counts(sample[length]), most)
         for leaf in leaves:
             leaf.members = None
         trees[length] = cells, tree
