@@ -78,6 +78,15 @@ class Coder:
             return self.library.encode(string, add_special_tokens=False).ids
         return self.fast.encode_ordinary(string)
 
+    def as_plain_text(self, text: str) -> list[int]:
+        """Encode without reuse; special tokens written in ``text`` are ordinary text."""
+        if UNCOMMON.search(text):
+            self.library.encode_special_tokens = True
+            ids = self.library.encode(text, add_special_tokens=False).ids
+            self.library.encode_special_tokens = False
+            return ids
+        return self.fast.encode_ordinary(text)
+
     def _remember(self, table: dict, key: bytes, value):
         if self.kept_bytes > KNOWN_BYTES:
             self.chunks.clear()

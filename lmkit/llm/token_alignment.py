@@ -17,7 +17,7 @@ import json
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lmkit.llm.bpe import token_bytes
+from lmkit.llm.bpe import Coder, token_bytes
 from lmkit.llm.text_arrays import Texts, blocks, mix, seeds
 from lmkit.runtime import ship_package
 from lmkit.sources.warehouse import fresh_folder, overwrite
@@ -84,12 +84,8 @@ class Aligner:
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(byte_tokenizer)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
+        self.a = Coder(byte_tokenizer)
         self.b = SentencePieceProcessor(model_proto=piece_model)
         of_id = token_bytes(json.loads(byte_tokenizer))
         a_bytes = [of_id.get(i, b"") for i in range(max(of_id) + 1)]
@@ -118,7 +114,7 @@ class Aligner:
     def _learn(self, keys: list[str]) -> None:
         # In a key without white space, the space before the word is left out.
         chunks = [key if " " in key or "\n" in key else " " + key for key in keys]
-        a, of_a = _flat([encoded.ids for encoded in self.a.encode_batch_fast(chunks, add_special_tokens=False)])
+        a, of_a = _flat([self.a.as_plain_text(chunk) for chunk in chunks])
         b, of_b = _flat([ids[self.before :] for ids in self.b.encode(["x" + chunk for chunk in chunks], num_threads=1)])
         whole = self._whole(chunks, b, of_b)
         a, of_a, b, of_b = a[whole[of_a]], of_a[whole[of_a]], b[whole[of_b]], of_b[whole[of_b]]
@@ -155,11 +151,12 @@ class Aligner:
         return np.array([pieces[start:end] == own for start, end, own in zip(cuts, cuts[1:], data)], bool)
 
     def _numbers(self, keys: list[str]) -> np.ndarray:
-        codes = list(map(self.codes.get, keys))
-        if None in codes:
-            self._learn(sorted(set(keys) - self.codes.keys()))
-            codes = list(map(self.codes.__getitem__, keys))
-        return np.array(codes, np.int64)
+        codes = np.fromiter(map(self.codes.get, keys, repeat(-1)), np.int64, len(keys))
+        unknown = np.flatnonzero(codes < 0).tolist()
+        if unknown:
+            self._learn(sorted({keys[i] for i in unknown}))
+            codes[unknown] = [self.codes[keys[i]] for i in unknown]
+        return codes
 
     def chunks(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Chunk numbers of all texts in a row, and where each text starts among them."""
