@@ -18,4 +18,4 @@ Layout:
 - ``streaming``: Structured Streaming versions of the live jobs.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

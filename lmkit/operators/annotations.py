@@ -87,9 +87,10 @@ def validate_image_elements(
     staged = staged.withColumn("_box", first_box(F.col("_el")))
     box = F.col("_box")
     parts = F.slice(box["parts"], 1, n_points)
-    points = F.transform(
-        parts, lambda p: F.array(read_finite_double(p["_x"]), read_finite_double(p["_y"]))
-    )
+    points = F.transform(parts, lambda p: F.array(p["_x"].try_cast("double"), p["_y"].try_cast("double")))
+    # Casts also take type suffixes, hexadecimal notation and NaN. One look at all texts
+    # of an element finds these; a pattern for each number would take longer than the parsing.
+    odd_number = F.array_join(F.flatten(F.transform(parts, lambda p: F.array(p["_x"], p["_y"]))), " ").rlike("[^0-9eE+.\\s-]")
     error = (
         F.when(F.col("_el")[CORRUPT_COLUMN].isNotNull(), F.lit("malformed"))
         .when(box["n_boxes"] == 0, F.lit("no_box"))
@@ -103,7 +104,7 @@ def validate_image_elements(
             F.lit("bad_box"),
         )
         .when(F.coalesce(F.size(box["parts"]), F.lit(0)) < n_points, F.lit("too_few_points"))
-        .when(F.exists(points, lambda p: p[0].isNull() | p[1].isNull()), F.lit("bad_point"))
+        .when(odd_number | F.exists(points, lambda p: ~is_finite(p[0]) | ~is_finite(p[1])), F.lit("bad_point"))
     )
     out = staged.withColumn("error", error)
     ok = F.col("error").isNull()

@@ -157,6 +157,54 @@ def design_statistics(df: DataFrame, features_col: str = "features", target_col:
     return totals.select("*", one).join(arrays.select("*", one), "_one", "left").select("n", "xtx", "xty", "yty")
 
 
+def design_statistics_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`design_statistics` of each group of ``keys``, over one pass. Tasks
+    reduce their rows per group, so a group of any size is summed in parts."""
+    ship_package(df.sparkSession)
+    fields = [df.schema[key].simpleString() for key in keys]
+
+    def partial(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, list] = {}
+        for pdf in it:
+            for key, rows in pdf.groupby(keys, dropna=False, sort=False):
+                x, ok = _design(rows["features"])
+                if not ok.any():
+                    continue
+                y = np.stack([np.asarray(t, dtype=np.float64) for t, k in zip(rows["target"], ok) if k])
+                own = [len(x), np.concatenate([(x.T @ x).reshape(-1), (x.T @ y).reshape(-1)]), float((y * y).sum())]
+                key = tuple(None if pd.isna(part) else part for part in key)
+                sums[key] = [a + b for a, b in zip(sums[key], own)] if key in sums else own
+        if sums:
+            yield pd.DataFrame([(*key, n, products.tolist(), yty) for key, (n, products, yty) in sums.items()])
+
+    parts = df.select(*keys, "features", "target").mapInPandas(partial, ", ".join([*fields, "n bigint, products array<double>, yty double"]))
+    totals = parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("yty").alias("yty"))
+    summed = parts.select(*keys, F.posexplode("products").alias("idx", "v")).groupBy(*keys, "idx").agg(F.sum("v").alias("v"))
+    arrays = summed.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("idx", "v"))), lambda e: e["v"]).alias("products"))
+    same = [totals[key].eqNullSafe(arrays[key]) for key in keys]
+    split = N_INPUTS * N_INPUTS
+    return totals.join(arrays, same).select(
+        *[totals[key] for key in keys],
+        "n",
+        F.slice("products", 1, split).alias("xtx"),
+        F.slice("products", split + 1, N_INPUTS * N_OUTPUTS).alias("xty"),
+        "yty",
+    )
+
+
+def mse_column(weights, n, xtx, xty, yty) -> Column:
+    """The mean squared error of a row's weights on the samples behind its statistics."""
+
+    def rows(weights: pd.Series, n: pd.Series, xtx: pd.Series, xty: pd.Series, yty: pd.Series) -> pd.Series:
+        out = [
+            None if w is None or not k or pd.isna(k) else mse_from_stats(weights_matrix(w), int(k), np.reshape(a, (N_INPUTS, N_INPUTS)), np.reshape(b, (N_INPUTS, N_OUTPUTS)), c)
+            for w, k, a, b, c in zip(weights, n, xtx, xty, yty)
+        ]
+        return pd.Series(out, dtype="float64")
+
+    return F.pandas_udf(rows, "double")(weights, n, xtx, xty, yty)
+
+
 def stats_arrays(row) -> tuple[int, np.ndarray, np.ndarray, float]:
     n = int(row["n"] or 0)
     if n == 0 or row["xtx"] is None:

@@ -71,6 +71,35 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
+def logged_within(days: int) -> Column:
+    """Whether a log row was written at most ``days`` after its request started."""
+    return F.unix_micros("logged_at") - F.unix_micros("started_at") <= days * 86_400_000_000
+
+
+def slo_windows(requests: DataFrame) -> DataFrame:
+    """Requests, failures and 95th-percentile latency per model over windows of
+    five minutes that begin at every full minute. ``requests``, a batch or a
+    stream, holds each request once."""
+    window = F.window("started_at", "5 minutes", "1 minute")
+    return (
+        requests.groupBy("model_name", window)
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("status") == "failed").alias("failures"),
+            F.percentile_approx("elapsed_s", 0.95, 10_000).alias("p95_s"),
+        )
+        .select(
+            "model_name",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "requests",
+            "failures",
+            (F.col("failures") / F.col("requests")).alias("error_rate"),
+            "p95_s",
+        )
+    )
+
+
 def latest_latency(outcomes: DataFrame) -> DataFrame:
     """The request that finished last (ties: largest id) and its duration."""
     latest = F.max_by(

@@ -110,8 +110,9 @@ def ingest_landmark_sets(spark: SparkSession, tables_dir: str, persist: bool = T
 
 
 def annotations(spark: SparkSession, tables_dir: str, root: str = DATASET_ROOT) -> DataFrame:
-    """Merged, deduplicated annotations keyed by ``sample_id`` (no writes)."""
-    xml_ok = parsed_xml(spark, tables_dir, root).filter(F.col("error").isNull())
+    """Merged, deduplicated annotations keyed by ``sample_id`` (no writes).
+    Elements without a file name no image, so they make no sample."""
+    xml_ok = parsed_xml(spark, tables_dir, root).filter(F.col("error").isNull() & F.col("image_path").isNotNull())
     table_ok = validated_landmark_sets(spark, tables_dir).filter(F.col("error").isNull())
     return ann.merge_annotations(xml_ok, table_ok)
 
@@ -183,3 +184,34 @@ def split_annotations(
 def split_sizes(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Samples per split and steps per epoch at batch sizes 64 and 8."""
     return sampling.split_sizes(splits(spark, tables_dir, seed))
+
+
+def strict_annotation_load(spark: SparkSession, tables_dir: str, root: str = DATASET_ROOT, strict: bool = False) -> DataFrame:
+    """Load export files whole or not at all.
+
+    One row per file with its first bad element (``no_file`` for one that names
+    no image). The annotations of files without any go to the
+    ``accepted_annotations`` table. With ``strict`` a bad element is an error
+    that names it, and nothing is loaded.
+    """
+    parsed = warehouse.cut_lineage(parsed_xml(spark, tables_dir, root))
+    error = F.coalesce("error", F.when(F.col("image_path").isNull(), "no_file"))
+    rows = parsed.withColumn("bad", F.when(error.isNotNull(), F.struct("record_id", error.alias("error"))))
+    first = F.min_by("bad", F.when(F.col("bad").isNotNull(), F.struct("position", "record_id")))
+    files = rows.groupBy("source_file").agg(F.count("*").alias("rows"), F.count("bad").alias("bad_rows"), first.alias("first"))
+    report = files.select(
+        "source_file",
+        "rows",
+        "bad_rows",
+        F.col("first.record_id").alias("first_bad_record"),
+        F.col("first.error").alias("first_error"),
+        (F.col("bad_rows") == 0).alias("accepted"),
+    )
+    if strict:
+        bad = report.where("not accepted").orderBy("source_file").first()
+        if bad:
+            raise ValueError(f"{bad.source_file}: record {bad.first_bad_record} is bad ({bad.first_error}); {bad.bad_rows} of {bad.rows} rows are")
+    accepted = parsed.join(report.where("accepted").select("source_file"), "source_file", "left_semi")
+    columns = ["record_id", "source_file", "position", "loaded_at", *TYPED_COLUMNS]
+    warehouse.overwrite(accepted.select(*columns), warehouse.table_location(spark, tables_dir, "accepted_annotations"))
+    return report

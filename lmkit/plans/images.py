@@ -100,13 +100,6 @@ def input_signature(spark: SparkSession, tables_dir: str, names=FEATURE_INPUTS,
     return warehouse.input_signature(spark, tables_dir, names, extra)
 
 
-def _stored_features(spark: SparkSession, tables_dir: str, signature: str) -> DataFrame | None:
-    meta = warehouse.read_table(spark, warehouse.table_location(spark, tables_dir, "crop_features_meta"))
-    if meta is None or not meta.filter(F.col("signature") == signature).take(1):
-        return None
-    return warehouse.read_table(spark, warehouse.table_location(spark, tables_dir, "crop_features"))
-
-
 def features(spark: SparkSession, tables_dir: str, seed: int = 42, reuse: bool = True) -> DataFrame:
     """Readable samples with ``image_path``, ``split``, ``features`` (4x4
     grid) and the unrotated centred ``target``.

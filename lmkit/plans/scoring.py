@@ -171,6 +171,7 @@ def write_records(records: DataFrame, path: str, fmt: str = "json") -> DataFrame
         return spark.read.parquet(path)
     if fmt == "csv":
         exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        exact["nullValue"] = "\\N"  # else null and empty text would be written alike
         writer.options(**exact).csv(path)
         return spark.read.schema(records.schema).options(**exact, multiLine=True).csv(path)
     raise ValueError(f"unknown format {fmt!r}; use json, parquet or csv")

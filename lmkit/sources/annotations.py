@@ -30,8 +30,10 @@ XML_OPTIONS = {
 
 
 def is_one_image(xml: Column) -> Column:
-    """Whether one ``<image>`` element, after an optional XML declaration,
-    spans the text. The parser itself stops at the first closing tag."""
+    """Whether one ``<image>`` element, after an optional XML declaration and
+    with any comments, spans the text. The parser itself stops at the first
+    closing tag."""
+    xml = F.when(F.contains(xml, F.lit("<!--")), F.regexp_replace(xml, "(?s)<!--.*?-->", "")).otherwise(xml)
     text = F.regexp_replace(xml, "^\\s*(<\\?xml[^>]*\\?>)?\\s*|\\s+$", "")
     closed = F.instr(text, "</image>") == F.length(text) - len("</image>") + 1
     return text.rlike("^<image[\\s/>]") & (closed | text.rlike("^<image[^<]*/>$"))

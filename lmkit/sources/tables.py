@@ -19,6 +19,7 @@ RAW_TABLES = (
     "training_steps",
     "requests",
     "uploads",
+    "upload_reviews",
 )
 
 

@@ -116,15 +116,20 @@ def test_checkpoint_leaderboard_uses_checkpoint_mse(spark, sf001):
 
 def test_features_are_reused_only_for_the_same_inputs(spark, sf0001):
     from lmkit.plans import images as image_jobs
+    from lmkit.sources import warehouse
+
+    def stored():
+        folder = warehouse.table_location(spark, sf0001, "crop_features")
+        files = spark.read.parquet(*[f"{folder}/*"]).select("_metadata.file_path").distinct().collect()
+        return {name for row in files if not (name := row[0].split("/")[-2]).endswith("-complete")}
 
     first = sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001).collect())
-    sig = image_jobs.input_signature(spark, sf0001, extra="seed=42")
-    assert image_jobs._stored_features(spark, sf0001, sig) is not None
-    again = sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001).collect())
-    assert first == again
-    assert image_jobs._stored_features(spark, sf0001, image_jobs.input_signature(spark, sf0001, extra="seed=7")) is None
-    fresh = sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001, reuse=False).collect())
-    assert fresh == first
+    built = stored()
+    assert first == sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001).collect())
+    assert stored() == built
+    image_jobs.features(spark, sf0001, seed=77).count()
+    assert len(stored()) == len(built) + 1
+    assert first == sorted(r["sample_id"] for r in image_jobs.features(spark, sf0001, reuse=False).collect())
 
 
 def test_scheduled_chain_runs_each_task_once(spark, sf0001):

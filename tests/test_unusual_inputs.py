@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lmkit.functions.pnm import pnm_header
-from lmkit.operators.annotations import read_finite_double
+from lmkit.operators.annotations import parse_annotation_xml, read_finite_double
 from lmkit.operators.sampling import later_minimum, substitute_forward
 from lmkit.operators.scoring import _design
 from lmkit.plans import serving, training_logs
@@ -83,3 +83,55 @@ def test_windows_over_later_rows(spark):
 def test_epoch_queries_need_no_ordered_pass(spark, sf0001, name):
     plan = getattr(training_logs, name)(spark, sf0001)._jdf.queryExecution().toString()
     assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
+def _element(file="file='a.pgm'", before="", after=""):
+    parts = "".join(f"<part name='{i}' x='{i}' y='1'/>" for i in range(68))
+    return f"{before}<image {file}><box top='1' left='2' width='30' height='40'>{parts}</box></image>{after}"
+
+
+def test_comments_around_an_element_are_no_fault(spark):
+    texts = [
+        _element(before="<!-- </image> checked --> "),
+        _element(before="<?xml version='1.0'?><!-- a --><!-- b -->", after="\n<!-- end -->"),
+        _element(after="<!-- open"),
+        _element(before="words <!-- a -->"),
+        _element(after=_element()),
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id long, xml string")
+    errors = {r["id"]: r["error"] for r in parse_annotation_xml(frame).collect()}
+    assert errors == {0: None, 1: None, 2: "malformed", 3: "malformed", 4: "malformed"}
+
+
+def test_elements_without_a_file(spark, tmp_path):
+    import datetime as dt
+
+    from lmkit.plans import annotations
+    from lmkit.sources import warehouse
+
+    bad = _element().replace("x='5'", "x='0x5'")
+    rows = [("one", 3, _element("")), ("one", 2, _element()), ("two", 9, _element()), ("three", 5, bad), ("three", 4, "<image"), ("three", 4, "<")]
+    rows = [(i, file, position, dt.datetime(2026, 1, 1), xml) for i, (file, position, xml) in enumerate(rows)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "record_id long, source_file string, position int, loaded_at timestamp, xml string").write.parquet(
+        f"{folder}/annotation_xml.parquet"
+    )
+    spark.createDataFrame([], "row_id long, image_path string, crops map<string,string>, landmarks array<array<float>>, source string").write.parquet(
+        f"{folder}/landmark_sets.parquet"
+    )
+    assert [r["image_path"] for r in annotations.annotations(spark, folder).collect()] == ["/data/faces/a.pgm"]
+    got = {r["source_file"]: tuple(r)[1:] for r in annotations.strict_annotation_load(spark, folder).collect()}
+    assert got == {"one": (2, 1, 0, "no_file", False), "two": (1, 0, None, None, True), "three": (3, 3, 4, "malformed", False)}
+    loaded = warehouse.read_table(spark, warehouse.table_location(spark, folder, "accepted_annotations"))
+    assert [r["record_id"] for r in loaded.collect()] == [2]
+    with pytest.raises(ValueError, match="one: record 0 is bad .no_file."):
+        annotations.strict_annotation_load(spark, folder, strict=True)
+
+
+def test_csv_keeps_empty_and_missing_names_apart(spark, tmp_path):
+    from lmkit.plans.scoring import write_records
+
+    names = ["", None, " ", "a,\"b\"", "null", "-"]
+    records = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "filename string, n int")
+    back = write_records(records, str(tmp_path / "records"), "csv").collect()
+    assert {r["n"]: r["filename"] for r in back} == dict(enumerate(names))
