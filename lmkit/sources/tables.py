@@ -20,6 +20,8 @@ RAW_TABLES = (
     "requests",
     "uploads",
     "upload_reviews",
+    "relabel_xml",
+    "photo_files",
 )
 
 
