@@ -13,6 +13,7 @@ aligns the documents again and looks the counts up.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from array import array
@@ -112,16 +113,26 @@ class Aligner:
         self.pairs, self.first = array("q"), array("q", [0])
 
     def _learn(self, keys: list[str]) -> None:
+        # Many short lists are made, none of them in a cycle.
+        gc.disable()
+        try:
+            self._align(keys)
+        finally:
+            gc.enable()
+
+    def _align(self, keys: list[str]) -> None:
         # In a key without white space, the space before the word is left out.
         chunks = [key if " " in key or "\n" in key else " " + key for key in keys]
         a, of_a = _flat([self.a.as_plain_text(chunk) for chunk in chunks])
-        b, of_b = _flat([ids[self.before :] for ids in self.b.encode(["x" + chunk for chunk in chunks], num_threads=1)])
+        b, of_b = _flat(self._pieces(keys))
         whole = self._whole(chunks, b, of_b)
         a, of_a, b, of_b = a[whole[of_a]], of_a[whole[of_a]], b[whole[of_b]], of_b[whole[of_b]]
 
         # Both sides have the same bytes now: one ends a group where the other ends too.
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        a_last, b_last = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
+        in_b = np.searchsorted(b_ends, a_ends)
+        a_last, b_last = b_ends[in_b] == a_ends, np.zeros(len(b), bool)
+        b_last[in_b[a_last]] = True
         a_before = np.concatenate([[0], np.flatnonzero(a_last) + 1])
         b_before = np.concatenate([[0], np.flatnonzero(b_last) + 1])
         in_order = np.empty(len(a) + len(b), np.int64)
@@ -140,6 +151,13 @@ class Aligner:
         self.whole.frombytes(whole.astype(np.int8).tobytes())
         self.closed.extend([WORD_END.search(chunk) is not None for chunk in chunks])
 
+    def _pieces(self, keys: list[str]) -> list[list[int]]:
+        """Ids of B. It puts a space before a text by itself; where a chunk has
+        white space of its own, a letter goes before it and is taken off again."""
+        own = [" " in key or "\n" in key or not key for key in keys]
+        chunks = ["x" + (key or " ") if odd else key for key, odd in zip(keys, own)]
+        return [ids[self.before :] if odd else ids for ids, odd in zip(self.b.encode(chunks, num_threads=1), own)]
+
     def _whole(self, chunks: list[str], b: np.ndarray, of_b: np.ndarray) -> np.ndarray:
         """Whether the pieces of each chunk have its bytes; those of the byte-level tokenizer always do."""
         data = [chunk.encode() for chunk in chunks]
@@ -154,7 +172,7 @@ class Aligner:
         codes = np.fromiter(map(self.codes.get, keys, repeat(-1)), np.int64, len(keys))
         unknown = np.flatnonzero(codes < 0).tolist()
         if unknown:
-            self._learn(sorted({keys[i] for i in unknown}))
+            self._learn(list({keys[i] for i in unknown}))
             codes[unknown] = [self.codes[keys[i]] for i in unknown]
         return codes
 
