@@ -9,7 +9,7 @@ back restores it exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, SEPARATOR, END, BREAK = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<|im_break|>"
@@ -23,6 +23,27 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<||"), F.lit("<|"))
 
 
+def running_totals(frame: DataFrame, values: str, name: str, block: int = 256) -> DataFrame:
+    """Add the running totals of the array of longs ``values`` as ``name``.
+
+    An array that grows by one value a time is copied each time, so totals are
+    taken within blocks first and over the blocks' last totals then.
+    """
+
+    def totals(array: Column) -> Column:
+        def add(sums: Column, value: Column) -> Column:
+            return F.concat(sums, F.array(F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)) + value))
+
+        return F.aggregate(array, F.array().cast("array<bigint>"), add)
+
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(block))
+    within = frame.withColumn("_within", F.transform(starts, lambda start: totals(F.slice(values, start, block))))
+    blocks = within.withColumn("_blocks", totals(F.transform("_within", lambda sums: F.element_at(sums, -1))))
+    before = F.slice(F.concat(F.array(F.lit(0).cast("long")), "_blocks"), 1, F.size("_within"))
+    shifted = F.zip_with("_within", before, lambda sums, start: F.transform(sums, lambda value: value + start))
+    return blocks.withColumn(name, F.flatten(shifted)).drop("_within", "_blocks")
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """One row per conversation of ``turns`` (conv_id, turn, role, text).
 
@@ -32,49 +53,60 @@ def format_chats(turns: DataFrame) -> DataFrame:
     Null roles and texts count as empty, repeated rows as turns of their own,
     a null conv_id as one conversation; other columns are ignored.
     """
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before, after = F.lag("role").over(in_order), F.lead("role").over(in_order)
-    pieces = (
-        turns.select(
-            "conv_id",
-            F.col("turn").cast("long").alias("turn"),
-            F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    turn = F.struct(
+        F.col("turn").cast("long").alias("turn"),
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
+    ordered = turns.select("conv_id", turn.alias("turn")).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+
+    def role(i: Column) -> Column:
+        return F.get("turns", i)["role"]
+
+    def opening(role: Column) -> Column:
+        return F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
+
+    # A message starts where the role changes and holds the texts up to the next start.
+    changes = F.filter(F.sequence(F.lit(0), F.size("turns") - 1), lambda i: ~role(i).eqNullSafe(role(i - 1)))
+
+    def message(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("starts", k + 1), F.size("turns"))
+        return F.struct(
+            role(start).alias("role"),
+            opening(role(start)).alias("opening"),
+            F.transform(F.slice("turns", start + 1, end - start), lambda t: escape(t["text"])).alias("texts"),
         )
-        .select(
-            "conv_id",
-            F.row_number().over(in_order).alias("position"),
-            F.col("role"),
-            F.when(before == F.col("role"), SEPARATOR)
-            .otherwise(F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(BREAK)), F.lit("\n")))
-            .alias("head"),
-            escape(F.col("text")).alias("body"),
-            F.when(after == F.col("role"), "").otherwise(END).alias("tail"),
+
+    messages = ordered.withColumn("starts", changes).select("conv_id", F.transform("starts", message).alias("messages"))
+
+    def places(m: Column, k: Column) -> Column:
+        """Each text of a message with the length of the markup since the text before it."""
+        first = F.length(m["opening"]) + F.when(k > 0, len(END)).otherwise(0)
+        return F.transform(
+            m["texts"],
+            lambda text, i: F.struct(
+                (m["role"] == "assistant").alias("learned"),
+                F.when(i == 0, first).otherwise(len(SEPARATOR)).alias("markup"),
+                F.length(text).cast("long").alias("length"),
+            ),
         )
-        .withColumn("piece", F.concat("head", "body", "tail"))
+
+    texts = messages.select(
+        "conv_id",
+        F.array_join(
+            F.transform("messages", lambda m: F.concat(m["opening"], F.array_join(m["texts"], SEPARATOR), F.lit(END))), ""
+        ).alias("formatted"),
+        F.flatten(F.transform("messages", places)).alias("texts"),
     )
-    so_far = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start = F.sum(F.length("piece")).over(so_far) - F.length("tail") - F.length("body")
-    collected = (
-        pieces.select(
-            "conv_id",
-            F.struct(
-                "position",
-                "piece",
-                (F.col("role") == "assistant").alias("learned"),
-                start.alias("start"),
-                F.length("body").cast("long").alias("length"),
-            ).alias("turn"),
-        )
-        .groupBy("conv_id")
-        .agg(F.array_sort(F.collect_list("turn")).alias("turns"))
+    ends = running_totals(texts.withColumn("lengths", F.transform("texts", lambda t: t["markup"] + t["length"])), "lengths", "ends")
+    spans = F.zip_with(
+        "texts", "ends", lambda t, end: F.struct(t["learned"].alias("learned"), (end - t["length"]).alias("start"), t["length"].alias("length"))
     )
-    return collected.select(
+    return ends.select(
         "conv_id",
-        F.array_join(F.transform("turns", lambda t: t["piece"]), "").alias("formatted"),
+        "formatted",
         F.transform(
-            F.filter("turns", lambda t: t["learned"]),
-            lambda t: F.struct(t["start"].alias("start"), t["length"].alias("length")),
+            F.filter(spans, lambda s: s["learned"]), lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"))
         ).alias("loss_spans"),
     )
 

@@ -131,3 +131,19 @@ def test_chats_read_back_exactly(spark):
         assert digest["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
         assert (digest["n_turns"], digest["loss_chars"]) == (len(own), len(row["loss"]))
         assert digest["formatted_chars"] == len(row["formatted"])
+
+
+def test_long_conversations_keep_their_spans(spark):
+    # Made-up turns: one conversation of 20,000, in runs of one role.
+    turns = spark.range(20_000).selectExpr(
+        "1L as conv_id", "id as turn", "if(id % 7 < 3, 'assistant', 'user') as role", "repeat('é<|', cast(id % 5 as int)) as text"
+    )
+    row = chat.format_chats(turns.repartition(6)).select("*", chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).first()
+    learned = ["é<|" * (i % 5) for i in range(20_000) if i % 7 < 3]
+    assert row["loss"] == "".join(learned)
+    assert [row["formatted"][s["start"] : s["start"] + s["length"]] for s in row["loss_spans"]] == [text.replace("<|", "<||") for text in learned]
+
+
+def test_no_turns_give_no_conversations(spark):
+    empty = spark.createDataFrame([], "conv_id long, turn int, role string, text string, formatted string")
+    assert chat.format_chats(empty).collect() == []
