@@ -25,6 +25,13 @@ def gray_pixels(content: bytes, offset: int, width: int, height: int, channels:
     return gray.astype(np.uint8)
 
 
+def color_planes(content: bytes, offset: int, width: int, height: int, channels: int) -> list[np.ndarray]:
+    """Red, green and blue raster of a readable P5/P6 image; a gray one gives
+    the same raster three times."""
+    raw = np.frombuffer(content, dtype=np.uint8, count=width * height * channels, offset=offset).reshape(height, width, channels)
+    return [raw[..., min(i, channels - 1)] for i in range(3)]
+
+
 def checksums(img: np.ndarray) -> tuple[int, int]:
     """Sum of pixels, and sum of (row-major index + 1) * pixel."""
     flat = img.reshape(-1).astype(np.int64)

@@ -19,7 +19,7 @@ Model: for outputs ``i = 0..135`` (x0, y0, x1, y1, ... in the centred frame)
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -65,12 +65,24 @@ def _design(features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 
 def predict_linear(df: DataFrame, weights, features_col: str = "features", out_col: str = "prediction") -> DataFrame:
+    """:func:`predict` with the flat weights of the linear regressor."""
+    return predict(df, lambda w, x: x @ w.T, weights_matrix(weights), features_col, out_col)
+
+
+def predict(
+    df: DataFrame,
+    forward: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    weights: np.ndarray,
+    features_col: str = "features",
+    out_col: str = "prediction",
+) -> DataFrame:
     """Add ``prediction`` (136 centred values) and ``elapsed_s`` (scoring
     seconds per row, the batch's time shared by its rows). Rows without a
-    complete feature vector get a null prediction."""
+    complete feature vector get a null prediction. ``forward(weights, inputs)``
+    gives the outputs of a batch of inputs (features and a constant 1)."""
     spark = df.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(weights_matrix(weights))
+    bc = spark.sparkContext.broadcast(weights)
     cols = df.columns
     schema = ", ".join(
         [df.schema[c].simpleString() for c in cols] + [f"{out_col} array<double>", "elapsed_s double"]
@@ -81,7 +93,7 @@ def predict_linear(df: DataFrame, weights, features_col: str = "features", out_c
         for pdf in it:
             start = time.perf_counter()
             x, ok = _design(pdf[features_col])
-            out = x @ w.T
+            out = forward(w, x)
             preds = [None] * len(pdf)
             for j, idx in enumerate(np.flatnonzero(ok)):
                 preds[idx] = out[j].tolist()

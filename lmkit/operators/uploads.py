@@ -2,16 +2,22 @@
 
 Uploads are deduplicated by ``upload_id`` (client retries are identical
 copies). Readability uses the same header rule as the image inventory, as
-built-in expressions; only the 4x4 grid summary runs in Python.
+built-in expressions; only pixel work runs in Python.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lmkit.functions import raster
 from lmkit.functions.pnm import pnm_header
 from lmkit.operators import images as img
+from lmkit.runtime import ship_package
 
 GRAY_TYPE = "image/x-portable-graymap"
 COLOR_TYPE = "image/x-portable-pixmap"
@@ -69,3 +75,41 @@ def prepare_uploads(uploads: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(error.isNull(), feats).alias("features"),
         error.alias("error"),
     )
+
+
+def prepare_rgb_uploads(uploads: DataFrame, size: int = img.CANVAS) -> DataFrame:
+    """Each upload as a colour image of ``size`` by ``size`` pixels: ``image``
+    holds all red, then all green, then all blue bytes. Adds each plane's mean
+    (0 to 1) and ``error`` ('no_content', 'undecodable' or null)."""
+    ship_package(uploads.sparkSession)
+    header = pnm_header(F.col("content"))
+    empty = F.col("content").isNull() | (F.octet_length("content") == 0)
+    staged = (
+        uploads.dropDuplicates(["upload_id"])
+        .select("upload_id", "content", header.alias("h"), empty.alias("empty"))
+        .select(
+            "upload_id",
+            F.when(F.col("h.readable"), F.col("content")).alias("content"),
+            *[f"h.{name}" for name in ("offset", "width", "height", "channels")],
+            F.when(F.col("empty"), "no_content").when(~F.col("h.readable"), "undecodable").alias("error"),
+        )
+    )
+
+    def rendered(row) -> tuple:
+        if row.content is None:
+            return row.upload_id, None, None, None, None, row.error
+        planes = raster.color_planes(row.content, int(row.offset), int(row.width), int(row.height), int(row.channels))
+        resized = [raster.resize(plane, size, size) for plane in planes[: int(row.channels)]]
+        image = np.stack([resized[min(i, len(resized) - 1)] for i in range(3)])
+        return row.upload_id, image.tobytes(), *(image.mean(axis=(1, 2)) / 255.0).tolist(), None
+
+    columns = ["upload_id", "image", "red_mean", "green_mean", "blue_mean", "error"]
+
+    def render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), img.OUTPUT_CHUNK_ROWS):
+                rows = frame.iloc[start : start + img.OUTPUT_CHUNK_ROWS].itertuples(index=False)
+                yield pd.DataFrame([rendered(row) for row in rows], columns=columns)
+
+    types = [uploads.schema["upload_id"].dataType.simpleString(), "binary", "double", "double", "double", "string"]
+    return staged.mapInPandas(render, ", ".join(f"{name} {kind}" for name, kind in zip(columns, types)))

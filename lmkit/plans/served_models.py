@@ -49,7 +49,7 @@ def serving_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_serve(
-    spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL, epochs: int = 5, shards: int = 4, seed: int = 42
+    spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL, epochs: int = 5, shards: int | None = None, seed: int = 42
 ) -> DataFrame:
     """Train and register a new version, then score the validation split and all
     uploads with the weights stored for exactly that version.

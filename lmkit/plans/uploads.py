@@ -29,6 +29,11 @@ def prepare_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def prepare_rgb_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded images in colour, 224 by 224, as the prediction service takes them."""
+    return up.prepare_rgb_uploads(load(spark, tables_dir, "uploads"))
+
+
 def upload_model_mismatch(spark: SparkSession, tables_dir: str, expected: str = "gray") -> DataFrame:
     """Uploads declared as colour although all served models take ``expected``
     images: what each file really holds, and what became of its request."""

@@ -68,3 +68,20 @@ def read_annotation_files(spark: SparkSession, path: str, row_tag: str = "image"
         F.col("_metadata.file_path").alias("source_file"),
         F.struct(*[F.col(c) for c in cols]).alias("xml_struct"),
     )
+
+
+def image_element(image_path: Column, left: Column, top: Column, width: Column, height: Column, points: Column) -> Column:
+    """An ``<image>`` element with one box and its ``[x, y]`` points, named 00,
+    01 and so on, as a struct in the layout that the readers above use."""
+    part = F.transform(
+        points,
+        lambda point, i: F.struct(F.lpad(i.cast("string"), 2, "0").alias("_name"), point[0].alias("_x"), point[1].alias("_y")),
+    )
+    box = F.struct(top.alias("_top"), left.alias("_left"), width.alias("_width"), height.alias("_height"), part.alias("part"))
+    return F.struct(image_path.alias("_file"), F.array(box).alias("box"))
+
+
+def write_annotation_files(elements: DataFrame, path: str) -> None:
+    """Write elements (columns ``_file`` and ``box``) as an annotation export:
+    XML documents of a ``<dataset>`` each, in place of those at ``path``."""
+    elements.select("_file", "box").write.mode("overwrite").format("xml").options(rootTag="dataset", rowTag="image").save(path)
