@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from lmkit.functions import raster
+from lmkit.operators import images as img
 from lmkit.runtime import BATCH_BYTES, ship_package
 
 
@@ -19,3 +22,17 @@ def test_python_workers_get_small_batches_of_large_rows(spark):
 
     batches = [r["n"] for r in rows.mapInPandas(count, "n int").collect()]
     assert sum(batches) == 400 and max(batches) * size <= BATCH_BYTES + 2 * size
+
+
+def test_a_crop_is_resized_once_for_all_epochs(monkeypatch):
+    sizes = []
+    resize = raster.resize
+    monkeypatch.setattr(raster, "resize", lambda image, *size: sizes.append(image.shape) or resize(image, *size))
+    crops = [bytes(range(12)), bytes(range(12, 24))]
+    rows = [(c, w, 12 // w, epoch, True, 1.1, 0.9, True, 5.0 * epoch) for c, w in ((crops[0], 3), (crops[1], 3), (crops[1], 4)) for epoch in (1, 2, 3)]
+    frame = pd.DataFrame(rows, columns=["crop", "width", "height", "epoch", "jitter", "brightness", "contrast", "brightness_first", "angle_deg"])
+    out = pd.concat(img._prepare_chunks(iter([frame]), 32, ["epoch"]))
+    assert sizes == [(4, 3), (4, 3), (3, 4)]
+    for row, image in zip(frame.itertuples(), out["image"]):
+        own = resize(np.frombuffer(row.crop, np.uint8).reshape(row.height, row.width), 32, 32)
+        assert image == raster.rotate(raster.jitter(own, 1.1, 0.9, True), row.angle_deg).tobytes()
