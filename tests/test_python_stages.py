@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from lmkit.functions import raster
+from lmkit.functions import photos, raster
 from lmkit.operators import images as img
+from lmkit.plans import images
 from lmkit.runtime import BATCH_BYTES, ship_package
+from lmkit.sources import warehouse
 
 
 def test_python_workers_get_small_batches_of_large_rows(spark):
@@ -36,3 +38,18 @@ def test_a_crop_is_resized_once_for_all_epochs(monkeypatch):
     for row, image in zip(frame.itertuples(), out["image"]):
         own = resize(np.frombuffer(row.crop, np.uint8).reshape(row.height, row.width), 32, 32)
         assert image == raster.rotate(raster.jitter(own, 1.1, 0.9, True), row.angle_deg).tobytes()
+
+
+def test_png_keeps_every_pixel():
+    noise = np.random.default_rng(1).integers(0, 256, (7, 5)).astype(np.uint8)
+    assert (photos.decode_photo(photos.encode_png(noise)) == noise).all()
+
+
+def test_stored_samples_are_compressed_without_loss(spark, sf0001):
+    key = ["sample_id", "epoch"]
+    prepared = images.prepare_training_samples(spark, sf0001, epochs=2)
+    rendered = images.prepared_samples(spark, sf0001, epochs=2).withColumnRenamed("image", "rendered")
+    both = prepared.join(rendered.select(*key, "rendered"), key)
+    assert both.where("image = rendered").count() == rendered.count() == prepared.count() > 0
+    stored = spark.read.parquet(warehouse.table_location(spark, sf0001, "prepared_samples"))
+    assert stored.agg(F.avg(F.octet_length("png"))).first()[0] < 0.4 * img.CANVAS**2
