@@ -1,8 +1,8 @@
 """Remove strings of bytes that an earlier document has too, by sorted suffixes.
 
-Suffixes are merge-sorted. Two are compared through prefix polynomial hashes:
-a binary search over hash equality gives the length of their common start, and
-the byte behind it the order. Suffixes found equal are verified byte by byte.
+Suffixes are sorted by their first bytes, read as numbers of eight bytes each.
+Neighbours in that order are compared byte by byte. Suffixes that have a hash of
+their own are left out before, for they are equal to none.
 """
 
 from __future__ import annotations
@@ -14,80 +14,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lmkit.llm.repeats import Passages, repeated_runs, repeated_units, with_runs
-from lmkit.llm.text_arrays import SpanHashes, Texts, blocks
+from lmkit.llm.text_arrays import SpanHashes, Texts, blocks, mix, repeated
 
 
 def byte_units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return texts.data, texts.offsets
 
 
-class Suffixes:
-    """Comparison of the first ``length`` bytes of suffixes."""
-
-    def __init__(self, data: np.ndarray, length: int):
-        self.data, self.length, self.hashes = data, length, SpanHashes.of_bytes(data)
-
-    def order(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Negative, zero or positive, as suffix a sorts before, with or after b."""
-        common = np.zeros(len(a), np.int64)
-        step = 1 << (self.length.bit_length() - 1)
-        while step:
-            longer = common + step
-            fits = np.flatnonzero(longer <= self.length)
-            same = self.hashes.equal(a[fits], b[fits], longer[fits])
-            common[fits[same]] = longer[fits[same]]
-            step //= 2
-        last = np.minimum(common, self.length - 1)
-        return self.data[a + last].astype(np.int64) - self.data[b + last]
-
-    def differ(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(a), bool)
-        for i in range(self.length):
-            out |= self.data[a + i] != self.data[b + i]
-        return out
-
-
-def merge_sort(suffixes: Suffixes, starts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Order of the suffixes by class, then content. All runs of one width are
-    merged at once: a suffix's new place is its place in its own run plus the
-    number of suffixes before it in the sibling run, found by binary search."""
-    order = np.argsort(classes, kind="stable")
-    head = np.flatnonzero(np.diff(classes[order], prepend=-1))
-    sizes = np.diff(head, append=len(order))
-    begin, size = np.repeat(head, sizes), np.repeat(sizes, sizes)
-    width = 1
-    while width < sizes.max(initial=0):
-        busy = np.flatnonzero(size > width)
-        own = busy - begin[busy]
-        run = own // width
-        sibling = np.minimum((run ^ 1) * width, size[busy])
-        low, high = np.zeros(len(busy), np.int64), np.minimum(width, size[busy] - sibling)
-        after = run & 1  # ties: suffixes of the left run stay first
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
-            other = order[begin[busy[open_]] + sibling[open_] + middle]
-            before = suffixes.order(starts[other], starts[order[busy[open_]]]) < after[open_]
-            low[open_[before]] = middle[before] + 1
-            high[open_[~before]] = middle[~before]
-        merged = order.copy()
-        merged[begin[busy] + (run & ~1) * width + own % width + low] = order[busy]
-        order, width = merged, 2 * width
-    return order
+def sort_keys(values: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
+    """The first ``length`` bytes of suffixes as 64-bit numbers that sort like them."""
+    padded = np.concatenate([values, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(values), ">u8", padded, strides=(1,))
+    keys = [eight[starts + step].astype(np.uint64) for step in range(0, length, 8)]
+    keys[-1] >>= np.uint64(8 * (-length % 8))
+    return keys
 
 
 def equal_suffixes(values: np.ndarray, starts: np.ndarray, classes: np.ndarray, length: int) -> np.ndarray:
     """Number the suffixes so that those of one class have the same number if
     their first ``length`` bytes are equal."""
-    suffixes = Suffixes(values, length)
-    order = merge_sort(suffixes, starts, classes)
+    hashes = SpanHashes.of_bytes(values)
+    numbers = np.arange(len(starts))
+    # A suffix whose hash no other has is equal to none and needs no sorting.
+    rest = np.flatnonzero(repeated(mix(hashes.spans(starts, starts + length) + classes.astype(np.uint64))))
+    starts, classes = starts[rest], classes[rest]
+    keys = sort_keys(values, starts, length)
+    order = np.lexsort([*keys[::-1], classes])
     left, right = order[:-1], order[1:]
-    new = (classes[left] != classes[right]) | (suffixes.order(starts[left], starts[right]) != 0)
-    if suffixes.differ(starts[left[~new]], starts[right[~new]]).any():
-        # Two different strings have one hash: number by the bytes themselves.
-        whole = np.lib.stride_tricks.sliding_window_view(values, length)[starts]
-        return np.unique(np.column_stack([classes, whole]), axis=0, return_inverse=True)[1].ravel()
-    numbers = np.zeros(len(order), np.int64)
-    numbers[right] = np.cumsum(new)
+    same = (classes[left] == classes[right]) & hashes.equal(starts[left], starts[right], length)
+    for key in keys:  # two different strings may have one hash
+        same &= key[left] == key[right]
+    # Equal suffixes take the number of the first of them.
+    head = np.flatnonzero(np.concatenate([[True], ~same])[: len(order)])
+    numbers[rest[order]] = np.repeat(rest[order[head]], np.diff(head, append=len(order)))
     return numbers
 
 

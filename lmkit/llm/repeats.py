@@ -7,7 +7,9 @@ neighbouring windows mostly share one, so few anchors stand for all windows.
 
 1. Anchors are grouped by gram. If the text around an anchor is the same in a
    smaller document, all its windows are repeats. If it differs from the other
-   texts around that gram, its windows are contested.
+   texts around that gram, its windows are contested, provided that another
+   text goes on alike on one side of the gram: in a large collection short
+   grams recur by chance, and most of these have nothing else in common.
 2. Only contested stretches of text are compared window by window, by the
    ``same_windows`` function of the caller. Grams with very many stretches are
    split further, by the content of the windows themselves.
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lmkit.llm.text_arrays import SpanHashes, Texts, blocks, mix, repeated
@@ -42,6 +44,11 @@ class Passages:
     units: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
     same_windows: Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
+    @property
+    def reach(self) -> int:
+        """Units by which a window goes beyond its anchor on one side at least."""
+        return (self.length - self.gram) // 2
+
 
 def hashes_of(values: np.ndarray) -> SpanHashes:
     return SpanHashes.of_bytes(values) if values.dtype == np.uint8 else SpanHashes(values)
@@ -56,10 +63,19 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def sides(hashes: SpanHashes, at: np.ndarray, begin: np.ndarray, end: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the gram at ``at`` with the text right and with the text left
+    of it, within ``begin`` and ``end``. A window reaches that far beyond its
+    anchor on one side at least, so equal windows have one of the two in common."""
+    reach = passages.reach
+    return hashes.spans(at, np.minimum(at + passages.gram + reach, end)), hashes.spans(np.maximum(at - reach, begin), at + passages.gram)
+
+
 def anchors(values: np.ndarray, offsets: np.ndarray, passages: Passages) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor: first window, number of
-    windows, place of the anchor in the first, period, gram hash, hash of the
-    run's text. Where text repeats itself, the equal runs in a row count as one
+    windows, place of the anchor in the first, period, mark, hash of
+    the run's text. The mark holds 32 bits of the gram's hash and 16 each of its
+    hash with the text right and with the text left of it (:func:`sides`). Where text repeats itself, the equal runs in a row count as one
     run; its period is the number of windows after which it repeats."""
     length, gram, n = passages.length, passages.gram, len(values)
     if n < length:
@@ -82,7 +98,9 @@ def anchors(values: np.ndarray, offsets: np.ndarray, passages: Passages) -> tupl
     heads = np.flatnonzero(~again)
     total = np.add.reduceat(count, heads)
     first, period = first[heads], count[heads]
-    return first, total, at[first] - first, period, grams[at[first]], around[heads]
+    right, left = sides(hashes, at[first], first, first + total - 1 + length, passages)
+    mark = grams[at[first]] >> np.uint64(32) << np.uint64(32) | right >> np.uint64(48) << np.uint64(16) | left >> np.uint64(48)
+    return first, total, at[first] - first, period, mark, around[heads]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -93,14 +111,14 @@ def _find_anchors(passages: Passages):
     def find(batches):
         for rows, texts in blocks(batches, "text"):
             values, offsets = passages.units(texts)
-            first, count, place, period, gram, around = anchors(values, offsets, passages)
+            first, count, place, period, mark, around = anchors(values, offsets, passages)
             owner = np.searchsorted(offsets, first, "right") - 1
             doc_ids = rows.column(0).take(pa.array(owner))
+            # Two numbers a value: this is the largest shuffle of the job.
+            run, shape = (first - offsets[owner]) << 32 | count, place << 32 | period
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(first - offsets[owner])]
-                + [pa.array(column.astype(np.int32)) for column in (count, place, period)]
-                + [_signed(gram), _signed(around)],
-                names=["doc_id", "start", "windows", "place", "period", "gram", "around"],
+                [doc_ids, pa.array(run), pa.array(shape), _signed(mark), _signed(around)],
+                names=["doc_id", "run", "shape", "mark", "around"],
             )
 
     return find
@@ -150,15 +168,13 @@ def _compare(passages: Passages, dtype: str, rows_at_once: int = 20_000):
         key = np.unique(table["key"].to_numpy(), return_inverse=True)[1]
         # A window reaches far beyond the gram on its right or on its left. Where no
         # other stretch goes on alike on that side, it has no equal.
-        at, reach = begin + table["place"].to_numpy(), (passages.length - passages.gram) // 2
-        hashes = hashes_of(values)
-        right = repeated(mix(hashes.spans(at, np.minimum(at + passages.gram + reach, begin + sizes)) + key.astype(np.uint64)))
-        left = repeated(mix(hashes.spans(np.maximum(at - reach, begin), at + passages.gram) + key.astype(np.uint64)))
+        beside = sides(hashes_of(values), begin + table["place"].to_numpy(), begin, begin + sizes, passages)
+        right, left = (repeated(mix(side + key.astype(np.uint64))) for side in beside)
         row = np.repeat(np.arange(len(count)), count)
         step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         # Equal windows have their anchor at the same place.
         place = table["place"].to_numpy()[row] - step % table["period"].to_numpy()[row]
-        likely = np.where(place <= reach, right[row], left[row])
+        likely = np.where(place <= passages.reach, right[row], left[row])
         alone = np.bincount(row[~likely], minlength=len(count)) > 0
         row, step, place = row[likely], step[likely], place[likely]
         same = passages.same_windows(values, begin[row] + step, key[row] * passages.length + place, passages.length)
@@ -192,6 +208,10 @@ def _compare(passages: Passages, dtype: str, rows_at_once: int = 20_000):
     return compare
 
 
+def _halves(column: str, high: str, low: str) -> list[Column]:
+    return [F.shiftright(column, 32).alias(high), F.col(column).bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias(low)]
+
+
 def repeated_runs(docs: DataFrame, passages: Passages, crowd: int = 100_000) -> DataFrame:
     """Runs of repeated windows per document: ``doc_id``, ``runs`` (array of
     ``start``, ``windows``; units counted from the start of the text).
@@ -203,12 +223,12 @@ def repeated_runs(docs: DataFrame, passages: Passages, crowd: int = 100_000) ->
     ship_package(spark)
     docs = docs.where("doc_id is not null")
     dtype = passages.units(Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64)))[0].dtype.str
-    found = docs.mapInArrow(
-        _find_anchors(passages), "doc_id long, start long, windows int, place int, period int, gram long, around long"
-    )
+    found = docs.mapInArrow(_find_anchors(passages), "doc_id long, run long, shape long, mark long, around long")
     by_gram, by_text = Window.partitionBy("gram"), Window.partitionBy("gram", "around")
+    right, left = (Window.partitionBy("gram", "whole", side) for side in (F.shiftright("mark", 16), F.shiftleft("mark", 48)))
     judged = (
-        found.repartition("gram")
+        found.repartition(F.shiftright("mark", 32))
+        .withColumn("gram", F.shiftright("mark", 32))
         .sortWithinPartitions("gram", "around")
         .withColumn("lowest", F.min("doc_id").over(by_gram))
         .withColumn("n", F.count("*").over(by_gram))
@@ -216,7 +236,9 @@ def repeated_runs(docs: DataFrame, passages: Passages, crowd: int = 100_000) ->
         .withColumn("whole", F.col("doc_id") > F.min("doc_id").over(by_text))
         .withColumn("others", (F.min("around").over(by_gram) != F.max("around").over(by_gram)) & (F.max("doc_id").over(by_gram) != F.col("lowest")))
         .where("whole or others")
-        .select("doc_id", "start", "windows", "place", "period", "gram", "n", "whole")
+        .withColumn("alike", F.greatest(F.count("*").over(right), F.count("*").over(left)) > 1)
+        .where("whole or alike")
+        .select("doc_id", *_halves("run", "start", "windows"), *_halves("shape", "place", "period"), "gram", "n", "whole")
     )
     judged = overwrite(judged, fresh_folder(spark, "anchors"))
     contested = (

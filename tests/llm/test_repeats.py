@@ -91,6 +91,27 @@ def test_crowded_grams_give_the_same_runs(spark):
     assert covered(0) == covered(100_000) != {}
 
 
+def test_phrases_that_recur_in_other_text_are_not_compared(spark, monkeypatch):
+    """Made-up texts that share a phrase shorter than a passage, and two that share a passage."""
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices("abcdefgh", k=90)) + " a phrase of many texts " + "".join(rng.choices("abcdefgh", k=90))) for i in range(60)]
+    passage = "".join(rng.choices("ijkl", k=55))
+    rows += [(100 + i, f"{i} one {passage} {i} end") for i in range(2)]
+    compared = []
+
+    def keep(found, path):
+        stored = overwrite(found, path)
+        compared.extend(r["doc_id"] for r in stored.where("not whole").collect())
+        return stored
+
+    overwrite = repeats.overwrite
+    monkeypatch.setattr(repeats, "overwrite", keep)
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    removed = {r["doc_id"]: r["n_removed"] for r in repeated_bytes.remove_repeated_strings(frame).collect()}
+    assert {i for i, n in removed.items() if n} == {101} and removed[101] >= 55
+    assert set(compared) <= {100, 101}
+
+
 def test_colliding_hashes_are_told_apart(monkeypatch):
     data = np.frombuffer(b"abcdabceabcd", np.uint8)
     starts, classes = np.array([0, 4, 8]), np.zeros(3, np.int64)
