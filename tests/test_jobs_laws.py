@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from lmkit.functions import raster
+from lmkit.functions import photos, raster
 from lmkit.functions.draws import epoch_purpose, uniform_draw
 from lmkit.operators import sampling
 from lmkit.plans import frames, images, training, uploads
@@ -44,6 +45,22 @@ def test_prepared_images_follow_their_crops(spark, sf001):
         assert abs(np.frombuffer(r["image"], dtype=np.uint8).mean() - crop_mean) <= 2
 
 
+@pytest.mark.parametrize("job", ["rotate_images"])
+def test_augmented_faces_are_small_pictures_without_loss(spark, sf0001, job):
+    crops = {r["sample_id"]: r for r in images.crops(spark, sf0001).where("split = 'train'").collect()}
+    rows = getattr(images, job)(spark, sf0001, epochs=2).collect()
+    assert len(rows) == 2 * len(crops) > 0
+    for r in rows:
+        crop = crops[r["sample_id"]]
+        face = raster.resize(np.frombuffer(crop["crop"], np.uint8).reshape(crop["height"], crop["width"]))
+        if job == "rotate_images":
+            face = raster.rotate(face, r["angle_deg"])
+        else:
+            face = raster.jitter(face, r["brightness"], r["contrast"], r["brightness_first"])
+        np.testing.assert_array_equal(photos.decode_photo(r["png"]), face)
+    assert sum(len(r["png"]) for r in rows) < len(rows) * face.size / 2
+
+
 def test_upload_intake_and_features_match_numpy(spark, sf001):
     raw = {r["upload_id"]: r for r in pq.read_table(f"{sf001}/uploads.parquet").to_pylist()}
     intake = {r["upload_id"]: r for r in uploads.upload_intake(spark, sf001, persist=False).collect()}
