@@ -45,7 +45,7 @@ def test_prepared_images_follow_their_crops(spark, sf001):
         assert abs(np.frombuffer(r["image"], dtype=np.uint8).mean() - crop_mean) <= 2
 
 
-@pytest.mark.parametrize("job", ["rotate_images"])
+@pytest.mark.parametrize("job", ["rotate_images", "jitter_images"])
 def test_augmented_faces_are_small_pictures_without_loss(spark, sf0001, job):
     crops = {r["sample_id"]: r for r in images.crops(spark, sf0001).where("split = 'train'").collect()}
     rows = getattr(images, job)(spark, sf0001, epochs=2).collect()
