@@ -53,3 +53,19 @@ def test_stored_samples_are_compressed_without_loss(spark, sf0001):
     assert both.where("image = rendered").count() == rendered.count() == prepared.count() > 0
     stored = spark.read.parquet(warehouse.table_location(spark, sf0001, "prepared_samples"))
     assert stored.agg(F.avg(F.octet_length("png"))).first()[0] < 0.4 * img.CANVAS**2
+
+
+def test_stored_samples_hold_each_picture_once(spark, sf0001):
+    prepared = images.prepare_training_samples(spark, sf0001, epochs=3)
+    stored = spark.read.parquet(warehouse.table_location(spark, sf0001, "prepared_samples"))
+    faces = {r["split"]: r["count"] for r in images.crops(spark, sf0001).groupBy("split").count().collect()}
+    kept = {(r["split"], r["epoch"]): r["count"] for r in stored.groupBy("split", "epoch").count().collect()}
+    assert kept == {("valid", None): faces["valid"], **{("train", epoch): faces["train"] for epoch in (1, 2, 3)}}
+    assert prepared.groupBy("sample_id").agg(F.sort_array(F.collect_list("epoch")).alias("e")).where("e != array(1, 2, 3)").count() == 0
+    as_png = prepared.where("split = 'train'").agg(F.sum(F.octet_length(img.to_png(F.col("image"))))).first()[0]
+    assert stored.where("split = 'train'").agg(F.sum(F.octet_length("png"))).first()[0] < 0.9 * as_png
+
+
+def test_faces_are_cut_once_for_all_jobs(spark, sf0001):
+    jobs = images.crops(spark, sf0001), images.prepared_samples(spark, sf0001), images._computed_features(spark, sf0001)
+    assert all("/face_crops/" in path for job in jobs for path in job.inputFiles())

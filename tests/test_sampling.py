@@ -113,3 +113,16 @@ def test_running_totals_and_later_minimum_on_one_hot_group(spark):
         want = min(ts[i + 1 :]) if i < 2999 else None
         assert mins[("hot", i)] == want
     assert mins[("cold", 0)] is None
+
+
+def test_samples_dealt_to_shards_keep_the_shuffled_order_and_move_once(spark):
+    names = [f"s{i}" for i in range(300)]
+    df = spark.createDataFrame([(name, "train", float(i)) for i, name in enumerate(names)], "sample_id string, split string, x double")
+    for shards in (1, 3):
+        order = sampling.shuffle_batches(df.select("sample_id", "split"), epochs=2, seed=5, shards=shards).where("epoch = 2")
+        wanted = {(r["sample_id"], r["shard"] if shards > 1 else 0, r["position"], r["batch"]) for r in order.collect()}
+        dealt = sampling.deal_to_shards(df, 2, seed=5, shards=shards)
+        assert {(r["sample_id"], r["shard"], r["position"], r["batch"]) for r in dealt.collect()} == wanted
+        assert dealt.where(F.spark_partition_id() != F.col("shard")).count() == 0
+        not_run = dealt.select("*")._jdf.queryExecution().executedPlan().toString()
+        assert not_run.count("Exchange") == 1
